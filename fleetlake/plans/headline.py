@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import MONEY_SUM, is_true, join_key, ratio, since
-from fleetlake.operators.fact import event_key_stats, session_grain
 from fleetlake.plans.common import registered_ids
 from fleetlake.sources.logs import GameLogs
 
@@ -28,7 +27,7 @@ RETENTION_PERIODS = {"one_day": 1, "three_day": 3, "seven_day": 7}
 
 def grain_of(logs: GameLogs) -> DataFrame:
     """Session rows with their fact fan-out, from the logs of ``logs``."""
-    return session_grain(logs.sessions, event_key_stats(logs.battles, logs.purchases, logs.ships))
+    return logs.grain()
 
 
 def active_user_count(sessions: DataFrame, as_of, days: int) -> DataFrame:

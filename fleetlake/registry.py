@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.plans import headline, per_user
+from fleetlake.plans import analytics, cohorts, headline, layers, per_user, quality, views
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -51,4 +51,48 @@ QUERIES: dict[str, Query] = {
     "new_user_battle_count_7_day": per_user.new_user_battle_count_7_day,
     "new_user_battle_count_14_day": per_user.new_user_battle_count_14_day,
     "battle_participation_active": per_user.battle_participation_active,
+    "registered_users": cohorts.registered_users,
+    "returning_spenders": cohorts.returning_spenders,
+    "cohort_retention": cohorts.cohort_retention,
+    "cohort_conversion": cohorts.cohort_conversion,
+    "pre_purchase_funnel": cohorts.pre_purchase_funnel,
+    "revenue_sum_per_user": cohorts.revenue_sum_per_user,
+    "new_user_daily_battles": cohorts.new_user_daily_battles,
+    "daily_battle_participation": cohorts.daily_battle_participation,
+    "ship_popularity_rank": cohorts.ship_popularity_rank,
+    "session_summary": cohorts.session_summary,
+    "fanout_revenue_reconciliation": cohorts.fanout_revenue_reconciliation,
+    "returning_users": cohorts.returning_users,
+    "returning_users_dedup": cohorts.returning_users_dedup,
+    "join_key_collisions": cohorts.join_key_collisions,
+    "daily_kpi_series": analytics.daily_kpi_series,
+    "rolling_active_users": analytics.rolling_active_users,
+    "cohort_retention_matrix": analytics.cohort_retention_matrix,
+    "user_lifetime_revenue": analytics.user_lifetime_revenue,
+    "top_spenders": analytics.top_spenders,
+    "revenue_by_country_platform": analytics.revenue_by_country_platform,
+    "map_popularity_daily": analytics.map_popularity_daily,
+    "battle_mode_daily": analytics.battle_mode_daily,
+    "login_failure_rate": analytics.login_failure_rate,
+    "ship_net_flow_daily": analytics.ship_net_flow_daily,
+    "user_ship_holdings": analytics.user_ship_holdings,
+    "spender_flag_audit": analytics.spender_flag_audit,
+    "new_vs_returning_daily": analytics.new_vs_returning_daily,
+    "churned_users": analytics.churned_users,
+    "net_revenue_excluding_test": analytics.net_revenue_excluding_test,
+    "approx_daily_active_users": analytics.approx_daily_active_users,
+    "approx_battles_per_user_quantiles": analytics.approx_battles_per_user_quantiles,
+    "spender_status_history": analytics.spender_status_history,
+    "deduplicate_events": quality.deduplicate_events,
+    "delivery_quality_report": quality.delivery_quality_report,
+    "validate_raw_logs": quality.validate_raw_logs,
+    "quarantine_bad_events": quality.quarantine_bad_events,
+    "player_activity_sessions": quality.player_activity_sessions,
+    "co_play_components": quality.co_play_components,
+    "raw_tables_ingestion": layers.raw_tables_ingestion,
+    "dwh_layer_build": layers.dwh_layer_build,
+    "bi_layer_build": layers.bi_layer_build,
+    "kpi_calculations": views.kpi_calculations,
+    "daily_full_refresh": views.daily_full_refresh,
+    "headline_kpi_backfill": views.headline_kpi_backfill,
 }

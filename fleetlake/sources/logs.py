@@ -68,3 +68,9 @@ class GameLogs:
     @property
     def registrations(self) -> DataFrame:
         return self.log("registrations")
+
+    def grain(self) -> DataFrame:
+        """Session rows with their fact fan-out factors (see ``operators.fact``)."""
+        from fleetlake.operators.fact import event_key_stats, session_grain
+
+        return session_grain(self.sessions, event_key_stats(self.battles, self.purchases, self.ships))
