@@ -77,7 +77,7 @@ def rule_counts(df: DataFrame, source: str, keys: DataFrame, as_of) -> DataFrame
 
 
 def quarantine_reason(df: DataFrame, source: str, keys: DataFrame, as_of) -> DataFrame:
-    """The log with a ``reason`` column: the first rule that makes the row unusable, else NULL."""
+    """The log with ``quarantine_reason``: the first rule that makes the row unusable, else NULL."""
     d = df.withColumn("_jk", join_key("session_id", "user_id"))
     orphan = F.lit(False)
     if source != "session_starts":
@@ -87,7 +87,7 @@ def quarantine_reason(df: DataFrame, source: str, keys: DataFrame, as_of) -> Dat
               .when(F.col("session_id").isNull(), "null_session_id")
               .when(_after_as_of(as_of), "future_event")
               .when(orphan, "orphan_session"))
-    return d.withColumn("reason", reason).drop("_jk", "_known")
+    return d.withColumn("quarantine_reason", reason).drop("_jk", "_known")
 
 
 def split_quarantine(spark: SparkSession, source_dir: str, store: TableStore, as_of) -> DataFrame:
@@ -98,14 +98,15 @@ def split_quarantine(spark: SparkSession, source_dir: str, store: TableStore, as
     for name in ("session_starts", "logins", "battles", "iap_purchases", "ship_transactions"):
         tagged = quarantine_reason(read_log(spark, source_dir, name), name, keys, as_of)
         cols = LOG_SCHEMAS[name].names
-        store.write(tagged.where(F.col("reason").isNull()).select(*cols), "accepted", name, run)
-        quarantined.append(tagged.where(F.col("reason").isNotNull())
-                           .select(F.lit(name).alias("source"), "event_uuid", "reason", *cols))
+        store.write(tagged.where(F.col("quarantine_reason").isNull()).select(*cols), "accepted", name, run)
+        quarantined.append(tagged.where(F.col("quarantine_reason").isNotNull())
+                           .select(F.lit(name).alias("source"), "quarantine_reason", *cols))
     q = quarantined[0]
     for part in quarantined[1:]:
         q = q.unionByName(part, allowMissingColumns=True)
     rec = store.write(q, "quarantine", "quarantined_events", run)
-    return (spark.read.parquet(rec["path"]).select("source", "event_uuid", "reason").distinct())
+    return (spark.read.parquet(rec["path"])
+            .select("source", "event_uuid", F.col("quarantine_reason").alias("reason")).distinct())
 
 
 # Queries over a source directory.

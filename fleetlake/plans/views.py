@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from fleetlake.functions.columns import as_date
 from fleetlake.plans import headline as h
 from fleetlake.plans import per_user as u
 from fleetlake.plans.layers import (
@@ -149,48 +147,3 @@ def headline_metrics(logs: GameLogs, as_of) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-class _BackfillLogs(GameLogs):
-    """Logs for the backfill: the session grain and the (session, user) pairs of
-    battles and purchases are written once and shared by every ``as_of``."""
-
-    def __init__(self, spark, source_dir, store, run_id):
-        super().__init__(spark, source_dir)
-        base = GameLogs(spark, source_dir)
-        rec = store.write(base.grain(), "backfill_work", "session_grain", run_id)
-        self._grain = spark.read.parquet(rec["path"])
-        for name, log in (("battles", base.battles), ("iap_purchases", base.purchases)):
-            rec = store.write(log.select("session_id", "user_id").distinct(), "backfill_work", name, run_id)
-            self._cache[name] = spark.read.parquet(rec["path"])
-        rec = store.write(base.registrations.select("user_id").distinct(), "backfill_work", "registrations", run_id)
-        self._cache["registrations"] = spark.read.parquet(rec["path"])
-        self._cache["session_starts"] = self._grain
-
-    def grain(self) -> DataFrame:
-        return self._grain
-
-
-def headline_kpi_backfill(spark: SparkSession, source_dir: str, start="2026-02-01", end="2026-03-02",
-                          root: str | None = None) -> DataFrame:
-    """Every headline KPI for each ``as_of`` from ``start`` to ``end``: ``as_of, metric, value``.
-
-    Each date's rows are committed on their own; a resumed backfill skips the
-    dates already committed and never does one twice.
-    """
-    store = _store(spark, source_dir, root)
-    first, last = as_date(start), as_date(end)
-    run = f"{first.isoformat()}_{last.isoformat()}"
-    logs = None
-    paths = []
-    day = first
-    while day <= last:
-        done = store.committed("backfill", "headline_kpis", day.isoformat())
-        if done is None:
-            if logs is None:
-                logs = _BackfillLogs(spark, source_dir, store, run)
-            df = headline_metrics(logs, day).select(F.lit(day).alias("as_of"), "metric", "value")
-            done = store.write(df, "backfill", "headline_kpis", day.isoformat())
-        paths.append(done["path"])
-        day += dt.timedelta(days=1)
-    return spark.read.parquet(*paths).select("as_of", "metric", "value")

@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.plans import analytics, cohorts, headline, layers, per_user, quality, views
+from fleetlake.plans import analytics, backfill, cohorts, headline, layers, per_user, quality, views
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -94,5 +94,5 @@ QUERIES: dict[str, Query] = {
     "bi_layer_build": layers.bi_layer_build,
     "kpi_calculations": views.kpi_calculations,
     "daily_full_refresh": views.daily_full_refresh,
-    "headline_kpi_backfill": views.headline_kpi_backfill,
+    "headline_kpi_backfill": backfill.headline_kpi_backfill,
 }

@@ -46,6 +46,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.commit_dir = f"{self.root}/_commits"
+        self._records: list[dict] | None = None
 
     def path(self, layer: str, name: str, run_id: str) -> str:
         return f"{self.root}/{layer}/{name}/run={run_id}"
@@ -56,13 +57,18 @@ class TableStore:
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
+    def _load(self) -> list[dict]:
+        # The log holds one small record per table version, so it is read once
+        # per store and kept up to date by this store's own commits.
+        if self._records is None:
+            self._records = [r.asDict() for r in self.commits().collect()]
+        return self._records
+
     def committed(self, layer: str, name: str, run_id: str | None = None) -> dict | None:
         """The latest commit record of a table (of one run, if given), or None."""
-        c = self.commits().where((F.col("layer") == layer) & (F.col("name") == name))
-        if run_id is not None:
-            c = c.where(F.col("run_id") == run_id)
-        row = c.orderBy(F.desc("committed_at")).limit(1).collect()
-        return row[0].asDict() if row else None
+        recs = [r for r in self._load() if r["layer"] == layer and r["name"] == name
+                and (run_id is None or r["run_id"] == run_id)]
+        return max(recs, key=lambda r: r["committed_at"]) if recs else None
 
     def write(self, df: DataFrame, layer: str, name: str, run_id: str,
               resume: bool = True, partition_by: list[str] | None = None) -> dict:
@@ -85,8 +91,30 @@ class TableStore:
                   "row_count": rows, "committed_at": dt.datetime.now(dt.timezone.utc)}
         self.spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(self.commit_dir)
+        self._load().append(record)
         return record
 
+    def write_runs(self, df: DataFrame, layer: str, name: str, run_column: str,
+                   run_ids: list[str], batch_id: str) -> dict[str, dict]:
+        """Write the rows of several runs in one job and commit them together.
+
+        ``df[run_column]`` (cast to text) names each row's run. The batch lands
+        in one directory; one commit record per run is appended in a single
+        write, so either all of the batch's runs are committed or none is.
+        """
+        path = self.path(layer, name, f"batch-{batch_id}")
+        df.write.mode("overwrite").parquet(path)
+        counts = {r["k"]: r["n"] for r in self.spark.read.parquet(path)
+                  .groupBy(F.col(run_column).cast("string").alias("k")).count()
+                  .withColumnRenamed("count", "n").collect()}
+        now = dt.datetime.now(dt.timezone.utc)
+        records = [{"layer": layer, "name": name, "run_id": r, "path": path,
+                    "row_count": counts.get(r, 0), "committed_at": now} for r in run_ids]
+        self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(self.commit_dir)
+        self._load().extend(records)
+        return {r["run_id"]: r for r in records}
+
     def read(self, layer: str, name: str, run_id: str | None = None) -> DataFrame:
         """The committed version of a table (latest, or of ``run_id``)."""
         rec = self.committed(layer, name, run_id)
