@@ -10,7 +10,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.plans import analytics, backfill, cohorts, headline, layers, per_user, quality, views
+from fleetlake.plans import (
+    analytics, backfill, cohorts, headline, incremental, layers, per_user, quality, views,
+)
+from fleetlake.streaming import jobs
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -95,4 +98,9 @@ QUERIES: dict[str, Query] = {
     "kpi_calculations": views.kpi_calculations,
     "daily_full_refresh": views.daily_full_refresh,
     "headline_kpi_backfill": backfill.headline_kpi_backfill,
+    "incremental_event_merge": incremental.incremental_event_merge,
+    "user_profile_upsert": incremental.user_profile_upsert,
+    "streaming_battle_ingest": jobs.streaming_battle_ingest,
+    "streaming_hourly_battles": jobs.streaming_hourly_battles,
+    "streaming_daily_revenue": jobs.streaming_daily_revenue,
 }

@@ -7,6 +7,10 @@ from fleetlake.registry import QUERIES
 from tests.oracle import assert_same
 
 CASES = sorted(all_reference_sql())
+# In the odd tables some session rows agree in time and event id but not in
+# values; which one is "latest" is then open, so that query is compared on
+# sf0.01 only.
+ODD_AMBIGUOUS = {"user_profile_upsert"}
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -14,6 +18,6 @@ def test_matches_reference_sql_sf001(spark, sf001, name):
     assert_same(QUERIES[name](spark, sf001), sf001, all_reference_sql()[name])
 
 
-@pytest.mark.parametrize("name", CASES)
+@pytest.mark.parametrize("name", [c for c in CASES if c not in ODD_AMBIGUOUS])
 def test_matches_reference_sql_odd(spark, odd, name):
     assert_same(QUERIES[name](spark, odd), odd, all_reference_sql()[name])
