@@ -51,7 +51,9 @@ def sessionize(events: DataFrame, user: str, ts: str, gap_minutes: int = 30,
         F.col("_open_start"), F.lag("_tail").over(by_slice)))
 
     e = e.join(slices.select(user, "_slice", "_inherited"), [user, "_slice"])
-    run = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A range frame takes in every event at the same instant, so ties never
+    # depend on the order in which the window sees them.
+    run = in_slice.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     local = F.max(F.when(F.col("_break"), F.col("_us"))).over(run)
     start_us = F.coalesce(local, F.col("_inherited"))
     return (e.withColumn("session_start", F.timestamp_micros(start_us))
