@@ -37,8 +37,8 @@ def _store(spark: SparkSession, source_dir: str, root: str | None) -> TableStore
 def build_raw(spark: SparkSession, source_dir: str, store: TableStore, run_id: str) -> DataFrame:
     """Land each log with its declared types and ``join_key``; one row per source."""
     rows = []
-    for name in LOG_NAMES:
-        store.write(with_join_key(read_log(spark, source_dir, name)), RAW, name, run_id)
+    store.write_all([(with_join_key(read_log(spark, source_dir, name)), RAW, name) for name in LOG_NAMES],
+                    run_id)
     for name in LOG_NAMES:
         t = store.read(RAW, name, run_id)
         rows.append(t.agg(F.lit(name).alias("source"), F.count(F.lit(1)).alias("row_count"),
@@ -51,35 +51,27 @@ def build_raw(spark: SparkSession, source_dir: str, store: TableStore, run_id: s
 
 def build_cleaned(spark: SparkSession, store: TableStore, run_id: str) -> list[tuple[str, int]]:
     """Project each raw log to its star-schema columns and derive the returning-user table."""
-    counts = []
-    for name in LOG_NAMES:
-        raw = store.read(RAW, name, run_id)
-        rec = store.write(raw.select(*SILVER_COLUMNS[name]), CLEANED, name, run_id)
-        counts.append((name, rec["row_count"]))
-    sessions = store.read(CLEANED, "session_starts", run_id)
-    regs = store.read(CLEANED, "registrations", run_id)
-    users = returning_user_table(sessions, regs).withColumnRenamed("user_join_key", "join_key")
-    rec = store.write(users, CLEANED, RETURNING, run_id)
-    counts.append((RETURNING, rec["row_count"]))
-    return counts
+    raw = {name: store.read(RAW, name, run_id) for name in LOG_NAMES}
+    users = (returning_user_table(raw["session_starts"].select(*SILVER_COLUMNS["session_starts"]),
+                                  raw["registrations"].select(*SILVER_COLUMNS["registrations"]))
+             .withColumnRenamed("user_join_key", "join_key"))
+    tables = [(raw[name].select(*SILVER_COLUMNS[name]), CLEANED, name) for name in LOG_NAMES]
+    recs = store.write_all(tables + [(users, CLEANED, RETURNING)], run_id)
+    return [(name, recs[(CLEANED, name)]["row_count"]) for name in (*LOG_NAMES, RETURNING)]
 
 
 def build_star(spark: SparkSession, store: TableStore, run_id: str) -> list[tuple[str, int]]:
     """Rename the cleaned tables into the star schema and build the session fact."""
-    counts = []
-    for name in LOG_NAMES:
-        gold = gold_projection(store.read(CLEANED, name, run_id), name)
-        rec = store.write(gold, STAR, GOLD_TABLES[name], run_id)
-        counts.append((GOLD_TABLES[name], rec["row_count"]))
-    users = store.read(CLEANED, RETURNING, run_id).withColumnsRenamed(USER_TABLE_RENAMES)
-    rec = store.write(users.select("user_id", "user_is_spender", "user_join_key"), STAR, USER_TABLE, run_id)
-    counts.append((USER_TABLE, rec["row_count"]))
-    dims = {n: store.read(STAR, GOLD_TABLES[n], run_id) for n in LOG_NAMES}
+    dims = {name: gold_projection(store.read(CLEANED, name, run_id), name) for name in LOG_NAMES}
+    users = (store.read(CLEANED, RETURNING, run_id).withColumnsRenamed(USER_TABLE_RENAMES)
+             .select("user_id", "user_is_spender", "user_join_key"))
     fact = build_fact(dims["session_starts"], dims["battles"], dims["iap_purchases"],
                       dims["ship_transactions"])
-    rec = store.write(fact, STAR, FACT_TABLE, run_id)
-    counts.append((FACT_TABLE, rec["row_count"]))
-    return counts
+    tables = [(dims[name], STAR, GOLD_TABLES[name]) for name in LOG_NAMES]
+    tables += [(users, STAR, USER_TABLE), (fact, STAR, FACT_TABLE)]
+    recs = store.write_all(tables, run_id)
+    names = [GOLD_TABLES[n] for n in LOG_NAMES] + [USER_TABLE, FACT_TABLE]
+    return [(name, recs[(STAR, name)]["row_count"]) for name in names]
 
 
 class StarLogs(GameLogs):
@@ -92,6 +84,14 @@ class StarLogs(GameLogs):
     def __init__(self, spark: SparkSession, store: TableStore, run_id: str):
         super().__init__(spark, store.root)
         self.store, self.run_id = store, run_id
+        self._grain = None
+
+    def grain(self) -> DataFrame:
+        """The session grain, written once per run and shared by every view that needs it."""
+        if self._grain is None:
+            rec = self.store.write(super().grain(), "kpi_work", "session_grain", self.run_id)
+            self._grain = self.spark.read.parquet(rec["path"])
+        return self._grain
 
     def log(self, name: str) -> DataFrame:
         if name not in self._cache:

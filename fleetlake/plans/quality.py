@@ -93,19 +93,22 @@ def quarantine_reason(df: DataFrame, source: str, keys: DataFrame, as_of) -> Dat
 def split_quarantine(spark: SparkSession, source_dir: str, store: TableStore, as_of) -> DataFrame:
     """Write each log's accepted rows and one quarantine table; return the quarantine."""
     run = as_date(as_of).isoformat()
-    keys = session_keys(read_log(spark, source_dir, "session_starts"))
-    quarantined = []
+    # The session keys are read by every log's check: write them once.
+    rec = store.write(session_keys(read_log(spark, source_dir, "session_starts")), "quarantine_work",
+                      "session_keys", run)
+    keys = spark.read.parquet(rec["path"])
+    accepted, quarantined = [], []
     for name in ("session_starts", "logins", "battles", "iap_purchases", "ship_transactions"):
         tagged = quarantine_reason(read_log(spark, source_dir, name), name, keys, as_of)
         cols = LOG_SCHEMAS[name].names
-        store.write(tagged.where(F.col("quarantine_reason").isNull()).select(*cols), "accepted", name, run)
+        accepted.append((tagged.where(F.col("quarantine_reason").isNull()).select(*cols), "accepted", name))
         quarantined.append(tagged.where(F.col("quarantine_reason").isNotNull())
                            .select(F.lit(name).alias("source"), "quarantine_reason", *cols))
     q = quarantined[0]
     for part in quarantined[1:]:
         q = q.unionByName(part, allowMissingColumns=True)
-    rec = store.write(q, "quarantine", "quarantined_events", run)
-    return (spark.read.parquet(rec["path"])
+    recs = store.write_all(accepted + [(q, "quarantine", "quarantined_events")], run)
+    return (spark.read.parquet(recs[("quarantine", "quarantined_events")]["path"])
             .select("source", "event_uuid", F.col("quarantine_reason").alias("reason")).distinct())
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -94,6 +95,48 @@ class TableStore:
         self._load().append(record)
         return record
 
+    def write_all(self, tables: list[tuple[DataFrame, str, str]], run_id: str,
+                  resume: bool = True, parallelism: int = 8) -> dict[tuple[str, str], dict]:
+        """Write several independent tables of one run and commit them together.
+
+        The writes are submitted concurrently, so small tables share the
+        cluster instead of queueing. Row counts come from one job over the
+        written files, and a single append commits them all: either every table
+        of the call is committed or none is, and a resumed run rewrites only
+        what was not committed.
+        """
+        out: dict[tuple[str, str], dict] = {}
+        todo = []
+        for df, layer, name in tables:
+            done = self.committed(layer, name, run_id) if resume else None
+            if done is not None:
+                out[(layer, name)] = done
+            else:
+                todo.append((df, layer, name))
+        if not todo:
+            return out
+
+        def write(item):
+            df, layer, name = item
+            df.write.mode("overwrite").parquet(self.path(layer, name, run_id))
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(todo)))) as pool:
+            list(pool.map(write, todo))
+        counted = None
+        for _, layer, name in todo:
+            c = self.spark.read.parquet(self.path(layer, name, run_id)).agg(
+                F.lit(layer).alias("layer"), F.lit(name).alias("name"), F.count(F.lit(1)).alias("n"))
+            counted = c if counted is None else counted.unionByName(c)
+        rows = {(r["layer"], r["name"]): r["n"] for r in counted.collect()}
+        now = dt.datetime.now(dt.timezone.utc)
+        records = [{"layer": layer, "name": name, "run_id": run_id, "path": self.path(layer, name, run_id),
+                    "row_count": rows[(layer, name)], "committed_at": now} for _, layer, name in todo]
+        self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(self.commit_dir)
+        self._load().extend(records)
+        out.update({(r["layer"], r["name"]): r for r in records})
+        return out
+
     def write_runs(self, df: DataFrame, layer: str, name: str, run_column: str,
                    run_ids: list[str], batch_id: str) -> dict[str, dict]:
         """Write the rows of several runs in one job and commit them together.
