@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.plans import (
-    analytics, backfill, cohorts, headline, incremental, layers, per_user, quality, views,
+    analytics, backfill, cohorts, headline, incremental, layers, models, per_user, quality, views,
 )
 from fleetlake.streaming import jobs
 
@@ -86,6 +86,9 @@ QUERIES: dict[str, Query] = {
     "approx_daily_active_users": analytics.approx_daily_active_users,
     "approx_battles_per_user_quantiles": analytics.approx_battles_per_user_quantiles,
     "spender_status_history": analytics.spender_status_history,
+    "churn_prediction": models.churn_prediction,
+    "conversion_propensity": models.conversion_propensity,
+    "player_segments": models.player_segments,
     "deduplicate_events": quality.deduplicate_events,
     "delivery_quality_report": quality.delivery_quality_report,
     "validate_raw_logs": quality.validate_raw_logs,
