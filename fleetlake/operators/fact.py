@@ -112,15 +112,22 @@ def build_fact(sessions: DataFrame, battles: DataFrame, purchases: DataFrame,
                ships: DataFrame) -> DataFrame:
     """The star schema's fact, materialised: 64 columns at session x event grain.
 
-    Inputs are the star dimensions (renamed columns). All three left joins use
-    the session key, so each input is shuffled once and the joins chain on one
-    partitioning. Events whose key matches no session are not in the fact.
-    NULL session keys are spread over partitions instead of landing in one.
+    Inputs are the star dimensions (renamed columns). Sessions are first
+    left-joined to purchases and ship transactions (few per session). Battles,
+    where one account's sessions hold a tenth of all rows, are joined last as
+    an inner join plus an anti join for sessions without battles: an inner
+    join's skewed partitions can be split by adaptive execution, whereas a left
+    join cannot split its right side. Every join uses the session key, and
+    NULL keys are spread instead of landing in one task. Events whose key
+    matches no session are not in the fact.
     """
     salt = spread_null_key(F.col("session_android_join_key"), F.col("session_event_uuid"))
-    s = sessions.withColumn("_k", salt)
-    out = s
-    for df, key in ((battles, "multiplayer_join_key"), (purchases, "in_app_join_key"),
-                    (ships, "ship_trans_join_key")):
-        out = out.join(df, out["_k"] == df[key], "left")
-    return out.drop("_k")
+    base = sessions.withColumn("_k", salt)
+    for df, key in ((purchases, "in_app_join_key"), (ships, "ship_trans_join_key")):
+        base = base.join(df, base["_k"] == df[key], "left")
+    matched = base.join(battles, base["_k"] == battles["multiplayer_join_key"], "inner")
+    unmatched = base.join(battles, base["_k"] == battles["multiplayer_join_key"], "left_anti")
+    unmatched = unmatched.select("*", *[F.lit(None).cast(f.dataType).alias(f.name)
+                                        for f in battles.schema.fields])
+    order = sessions.columns + battles.columns + purchases.columns + ships.columns
+    return matched.select(*order).unionByName(unmatched.select(*order))

@@ -144,15 +144,21 @@ def new_user_battle_count(grain: DataFrame, battles: DataFrame, registrations: D
 
 
 def battle_participation(sessions: DataFrame, battles: DataFrame) -> DataFrame:
-    """Distinct battle event ids over each session user's fact rows; 0 without battles."""
+    """Distinct battle event ids over each session user's fact rows; 0 without battles.
+
+    Battles meet sessions in an inner join (whose skewed keys adaptive
+    execution can split); users without battles are added back from the
+    per-user counts, which hold one row per user.
+    """
     users = (sessions.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
              .select("user_id", join_key("session_id", "user_id").alias("join_key")).distinct())
     events = (battles.select(join_key("session_id", "user_id").alias("join_key"), "event_id")
               .where(F.col("join_key").isNotNull() & F.col("event_id").isNotNull()).distinct())
-    return (users.join(events, "join_key", "left")
-            .groupBy("user_id")
-            .agg(F.count_distinct("event_id").alias("active_user_battle_participation"))
-            .withColumnRenamed("user_id", "session_user_id"))
+    counts = (events.join(users.where(F.col("join_key").isNotNull()), "join_key")
+              .groupBy("user_id").agg(F.count_distinct("event_id").alias("n")))
+    return (users.select("user_id").distinct().join(counts, "user_id", "left")
+            .select(F.col("user_id").alias("session_user_id"),
+                    F.coalesce("n", F.lit(0)).cast("bigint").alias("active_user_battle_participation")))
 
 
 # Queries over a source directory.

@@ -70,3 +70,22 @@ def test_backfill_matches_direct_queries_and_resumes(spark, sf001, root):
     for day in ("2026-02-25", "2026-03-02"):
         for r in views.headline_metrics(GameLogs(spark, sf001), day).collect():
             assert rows[(dt.date.fromisoformat(day), r.metric)] == r.value, r.metric
+
+
+def test_star_fact_rows_equal_left_joins(spark, odd, root):
+    from collections import Counter
+
+    from tests.oracle import duck
+
+    layers.bi_layer_build(spark, odd, root=root).collect()
+    fact = TableStore(spark, root).read("star", "f_multi_ships_bi")
+    cols = ["session_event_uuid", "multiplayer_event_uuid", "in_app_event_id", "ship_trans_event_uuid"]
+    got = Counter(tuple(r) for r in fact.select(*cols).collect())
+    want = Counter(duck(odd).execute("""
+        WITH s AS (SELECT *, session_id || user_id AS k FROM session_starts),
+             b AS (SELECT *, session_id || user_id AS k FROM battles),
+             p AS (SELECT *, session_id || user_id AS k FROM iap_purchases),
+             t AS (SELECT *, session_id || user_id AS k FROM ship_transactions)
+        SELECT s.event_uuid, b.event_uuid, p.event_id, t.event_uuid
+        FROM s LEFT JOIN b ON s.k = b.k LEFT JOIN p ON s.k = p.k LEFT JOIN t ON s.k = t.k""").fetchall())
+    assert got == want
