@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.columns import utc_date
+from fleetlake.functions.columns import utc_date, within
 from fleetlake.operators.merge import insert_new_events, read_merged
 from fleetlake.sources.logs import GameLogs
 from fleetlake.sources.tables import TableStore, default_root
@@ -34,10 +34,9 @@ def merge_daily_arrivals(spark: SparkSession, log: DataFrame, store: TableStore,
         run = day.isoformat()
         if store.committed("merge_batches", name, run) is not None:
             continue
-        batch = log.where(utc_date("collect_inserted_timestamp") == F.lit(day))
+        batch = log.where(within("collect_inserted_timestamp", day, 0))
         insert_new_events(spark, table, batch, i, columns)
-        store.write_runs(spark.createDataFrame([(run,)], "run string"), "merge_batches", name,
-                         "run", [run], run)
+        store.mark("merge_batches", name, run, f"{table}/batch_id={i}")
     return read_merged(spark, table, columns)
 
 
@@ -88,7 +87,7 @@ def maintain_profiles(spark: SparkSession, sessions: DataFrame, store: TableStor
         if done is not None:
             current = spark.read.parquet(done["path"])
             continue
-        batch = s.where(utc_date("event_timestamp") == F.lit(day))
+        batch = s.where(within("event_timestamp", day, 0))
         # Sessions are counted once: a (user, session) pair is stored the first time it is seen.
         ids = batch.where(F.col("session_id").isNotNull()).select(
             "user_id", "session_id", F.concat_ws("\u0001", "user_id", "session_id").alias("pair"),

@@ -137,6 +137,15 @@ class TableStore:
         out.update({(r["layer"], r["name"]): r for r in records})
         return out
 
+    def mark(self, layer: str, name: str, run_id: str, path: str, row_count: int | None = None) -> dict:
+        """Commit output that the caller wrote itself (for example a merge batch)."""
+        record = {"layer": layer, "name": name, "run_id": run_id, "path": path,
+                  "row_count": row_count, "committed_at": dt.datetime.now(dt.timezone.utc)}
+        self.spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(self.commit_dir)
+        self._load().append(record)
+        return record
+
     def write_runs(self, df: DataFrame, layer: str, name: str, run_column: str,
                    run_ids: list[str], batch_id: str) -> dict[str, dict]:
         """Write the rows of several runs in one job and commit them together.
