@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.columns import (
     MONEY_SUM, as_date, count_if, folded_lower, folded_upper, is_true, ratio, utc_date,
 )
+from fleetlake.operators.intervals import change_intervals
 from fleetlake.plans.cohorts import purchase_events
 from fleetlake.plans.common import first_registration, registered_ids
 from fleetlake.sources.logs import GameLogs
@@ -264,16 +265,14 @@ def battles_per_player_quantiles(battles: DataFrame, accuracy: int = 10000) -> D
 
 
 def spender_history(sessions: DataFrame) -> DataFrame:
-    """Validity intervals of each user's spender flag, from its changes over time."""
-    rows = (sessions.where(F.col("user_id").isNotNull() & F.col("user_is_spender").isNotNull())
-            .select("user_id", "event_timestamp", "event_uuid", "user_is_spender"))
-    order = Window.partitionBy("user_id").orderBy("event_timestamp", "event_uuid")
-    changes = (rows.withColumn("_prev", F.lag("user_is_spender").over(order))
-               .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("user_is_spender"))))
-    return changes.select(
-        "user_id", F.col("user_is_spender").alias("is_spender"),
-        F.col("event_timestamp").alias("valid_from"),
-        F.lead("event_timestamp").over(order).alias("valid_to"))
+    """Validity intervals of each user's spender flag, from its changes over time.
+
+    Built on :func:`fleetlake.operators.intervals.change_intervals`, so a user
+    with a huge session history is still processed in day-sized pieces.
+    """
+    rows = sessions.where(F.col("user_id").isNotNull() & F.col("user_is_spender").isNotNull())
+    out = change_intervals(rows, "user_id", "event_timestamp", "event_uuid", "user_is_spender")
+    return out.select("user_id", F.col("user_is_spender").alias("is_spender"), "valid_from", "valid_to")
 
 
 # Queries over a source directory.
