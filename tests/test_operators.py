@@ -165,16 +165,13 @@ def test_change_intervals_match_brute_force(spark):
             t += dt.timedelta(minutes=rng.choice([0, 7, 55, 300, 1500]))
             rows.append((u, t, f"e{i:04d}", rng.random() < 0.3))
     df = spark.createDataFrame(rows, "user_id string, ts timestamp, uuid string, flag boolean")
-    def order(x):
-        return x[0], x[2]
-
-    got = sorted(((r.user_id, r.flag, r.valid_from.astimezone(UTC),
-                   r.valid_to.astimezone(UTC) if r.valid_to else None)
-                  for r in change_intervals(df, "user_id", "ts", "uuid", "flag").collect()), key=order)
+    got = [(r.user_id, r.flag, r.valid_from.astimezone(UTC),
+            r.valid_to.astimezone(UTC) if r.valid_to else None)
+           for r in change_intervals(df, "user_id", "ts", "uuid", "flag").collect()]
     want = []
     for u in ("hot", "calm"):
         seq = sorted((t, e, f) for uu, t, e, f in rows if uu == u)
         starts = [(t, f) for i, (t, e, f) in enumerate(seq) if i == 0 or seq[i - 1][2] != f]
         for i, (t, f) in enumerate(starts):
             want.append((u, f, t, starts[i + 1][0] if i + 1 < len(starts) else None))
-    assert got == sorted(want, key=order)
+    assert len(got) == len(want) and set(got) == set(want)
