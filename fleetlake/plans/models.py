@@ -69,7 +69,7 @@ def churn_features(logs: GameLogs, cutoff: dt.date) -> DataFrame:
 
 
 def churn_labels(sessions: DataFrame, cutoff: dt.date, horizon: int = 7) -> DataFrame:
-    """1.0 for users with no session in the ``horizon`` days after ``cutoff``."""
+    """Users seen again (``returned``) in the ``horizon`` days after ``cutoff``; the rest churned."""
     later = (_dated(sessions.where(F.col("user_id").isNotNull()))
              .where(_between(cutoff + dt.timedelta(days=1), cutoff + dt.timedelta(days=horizon)))
              .select("user_id").distinct().withColumn("returned", F.lit(True)))
@@ -84,7 +84,7 @@ def _classifier(features: list[str]) -> Pipeline:
     ])
 
 
-def _positive_probability(scored: DataFrame) -> F.Column:
+def _positive_probability() -> F.Column:
     return vector_to_array("probability")[1]
 
 
@@ -101,7 +101,7 @@ def churn_scores(logs: GameLogs, as_of, horizon: int = 7, threshold: float = 0.5
     end = as_date(as_of)
     model = fit_churn(logs, end - dt.timedelta(days=2 * horizon), horizon)
     scored = model.transform(churn_features(logs, end))
-    p = _positive_probability(scored)
+    p = _positive_probability()
     return scored.select("user_id", p.alias("churn_probability"), (p >= threshold).alias("predicted_churn"))
 
 
@@ -146,7 +146,7 @@ def conversion_scores(logs: GameLogs, as_of) -> DataFrame:
     model = _classifier(CONVERSION_FEATURES).fit(feats.where(closed))
     scored = model.transform(feats)
     return scored.select("user_id", F.col("reg_date").alias("registration_date"),
-                         _positive_probability(scored).alias("conversion_probability"),
+                         _positive_probability().alias("conversion_probability"),
                          F.when(closed, F.col("label") > 0).alias("converted_within_7_days"))
 
 
