@@ -179,6 +179,10 @@ def segments(logs: GameLogs, k: int = 5, seed: int = 42) -> DataFrame:
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=50),
     ])
+    # k-means|| seeds per partition, so fix the partitioning and the row order:
+    # the same input then gives the same segments.
+    parts = int(logged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    logged = logged.repartition(parts, "user_id").sortWithinPartitions("user_id")
     model = pipeline.fit(logged)
     return model.transform(logged).select("user_id", F.col("segment").cast("bigint"), *SEGMENT_FEATURES)
 
