@@ -170,10 +170,15 @@ def segment_features(logs: GameLogs) -> DataFrame:
 
 
 def segments(logs: GameLogs, k: int = 5, seed: int = 42) -> DataFrame:
-    """K-means segments over log-scaled, standardised behaviour features."""
+    """K-means segments over log-scaled, standardised behaviour features.
+
+    The scaling is a signed ``log1p`` so that net refunds (negative revenue)
+    stay defined.
+    """
     feats = segment_features(logs)
     logged = feats.select("user_id", *feats.columns[1:],
-                          *[F.log1p(F.col(c)).alias(f"log_{c}") for c in SEGMENT_FEATURES])
+                          *[(F.signum(F.col(c)) * F.log1p(F.abs(F.col(c)))).alias(f"log_{c}")
+                            for c in SEGMENT_FEATURES])
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=[f"log_{c}" for c in SEGMENT_FEATURES], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),

@@ -47,3 +47,10 @@ def test_segments_are_complete_and_stable(spark, sf001):
     assert len(a) == users.count()
     assert a == b
     assert 2 <= len(set(a.values())) <= 5
+
+
+def test_segments_accept_net_refunds(spark, odd):
+    # Net-negative revenue (refunds) must not break the feature scaling.
+    seg = models.player_segments(spark, odd)
+    users = GameLogs(spark, odd).sessions.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    assert seg.count() == users.count()
