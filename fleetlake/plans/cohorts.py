@@ -176,6 +176,33 @@ def _keyed_events(df: DataFrame, kind: str, cost) -> DataFrame:
                      "event_uuid", cost.cast("decimal(18,2)").alias("cost"))
 
 
+def once_counted_arpu(sessions: DataFrame, purchases: DataFrame, as_of, windows=(1, 7, 30)) -> DataFrame:
+    """Active users, once-counted revenue and revenue per active user over ``in(n)``.
+
+    Users are distinct session users with a session dated in ``[as_of - n,
+    as_of]``; revenue sums each purchase once (per ``event_uuid``) dated in the
+    same window, NULL costs ignored. Unlike ``arpu_*``, nothing fans out and the
+    window is closed on both sides.
+    """
+    widest = max(windows)
+    users = (sessions.where(within("event_timestamp", as_of, widest) & F.col("user_id").isNotNull())
+             .groupBy("user_id").agg(F.max("event_timestamp").alias("_last"))
+             .select(utc_date("_last").alias("d")))
+    buys = (purchase_events(purchases.where(within("event_timestamp", as_of, widest)))
+            .select(utc_date("event_timestamp").alias("d"), "usd_cost"))
+    tagged = (users.select("d", F.lit(1).alias("u"), F.lit(None).cast("decimal(18,2)").alias("usd_cost"))
+              .unionByName(buys.select("d", F.lit(0).alias("u"), "usd_cost")))
+    aggs = []
+    for n in windows:
+        inside = _in("d", as_of, n)
+        aggs += [count_if(inside & (F.col("u") == 1)).alias(f"a{n}"),
+                 F.sum(F.when(inside, F.col("usd_cost"))).cast(MONEY_SUM).alias(f"r{n}")]
+    pairs = ", ".join(f"{n}L, a{n}, r{n}" for n in windows)
+    return (tagged.agg(*aggs)
+            .select(F.expr(f"stack({len(windows)}, {pairs}) AS (window_days, active_users, revenue)"))
+            .withColumn("arpu", ratio("revenue", "active_users")))
+
+
 def session_event_summary(sessions: DataFrame, battles: DataFrame, purchases: DataFrame,
                           ships: DataFrame) -> DataFrame:
     """One row per (session_id, user_id) with distinct event counts and once-counted revenue.
@@ -221,11 +248,15 @@ def fanout_reconciliation(sessions: DataFrame, battles: DataFrame, purchases: Da
     return fact.join(true, "session_date", "left").select("session_date", "fact_revenue", "true_revenue")
 
 
+def session_users(sessions: DataFrame) -> DataFrame:
+    """One row per session row: its user, geo location, spender flag and join key."""
+    return sessions.select("user_id", "user_geo_location", "user_is_spender",
+                           join_key("session_id", "user_id").alias("join_key"))
+
+
 def returning_user_rows(sessions: DataFrame, registrations: DataFrame) -> DataFrame:
     """Session rows of users absent from registrations (NULL user ids kept), with their key."""
-    return (sessions.join(registered_ids(registrations), "user_id", "left_anti")
-            .select("user_id", "user_geo_location", "user_is_spender",
-                    join_key("session_id", "user_id").alias("join_key")))
+    return session_users(sessions).join(registered_ids(registrations), "user_id", "left_anti")
 
 
 def returning_user_table(sessions: DataFrame, registrations: DataFrame) -> DataFrame:
@@ -294,6 +325,11 @@ def ship_popularity_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     return ship_popularity(GameLogs(spark, source_dir).ships)
 
 
+def true_arpu(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    logs = GameLogs(spark, source_dir)
+    return once_counted_arpu(logs.sessions, logs.purchases, as_of)
+
+
 def session_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     logs = GameLogs(spark, source_dir)
     return session_event_summary(logs.sessions, logs.battles, logs.purchases, logs.ships)

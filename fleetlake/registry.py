@@ -68,6 +68,7 @@ QUERIES: dict[str, Query] = {
     "returning_users": cohorts.returning_users,
     "returning_users_dedup": cohorts.returning_users_dedup,
     "join_key_collisions": cohorts.join_key_collisions,
+    "true_arpu": cohorts.true_arpu,
     "daily_kpi_series": analytics.daily_kpi_series,
     "rolling_active_users": analytics.rolling_active_users,
     "cohort_retention_matrix": analytics.cohort_retention_matrix,

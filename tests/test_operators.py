@@ -1,4 +1,7 @@
-"""Custom operators against brute-force versions on rows built here, odd rows included."""
+"""Custom operators against brute-force versions on rows built here, odd rows included.
+
+Every event built in this file is made up for the tests.
+"""
 
 import datetime as dt
 import random
