@@ -29,15 +29,22 @@ COMMIT_SCHEMA = StructType([
 ])
 
 
+# Version of the table definitions. Committed tables are resumed only by code
+# that writes the same definitions; bump it whenever a layer's content changes.
+FORMAT_VERSION = "1"
+
+
 def default_root(spark: SparkSession, source_dir: str) -> str:
     """Where the layers built from ``source_dir`` live: under the session's warehouse.
 
-    The warehouse directory is shared storage on a cluster. Each source gets its
-    own namespace, so layers built from different inputs never mix.
+    The warehouse directory is shared storage on a cluster. Each source (and
+    each version of the table definitions) gets its own namespace, so layers
+    built from different inputs or by different code never mix.
     """
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return f"{warehouse}/fleetlake/src-{tag}"
+    where = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    tag = hashlib.sha1(where.rstrip("/").encode()).hexdigest()[:12]
+    return f"{warehouse}/fleetlake/v{FORMAT_VERSION}/src-{tag}"
 
 
 class TableStore:
