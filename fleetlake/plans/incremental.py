@@ -95,7 +95,7 @@ def maintain_profiles(spark: SparkSession, sessions: DataFrame, store: TableStor
         insert_new_events(spark, pairs, ids, i, ["pair", "user_id", "session_id"], key="pair", order="t")
         new_pairs = spark.read.parquet(f"{pairs}/batch_id={i}")
         merged = upsert_profiles(current, _profile_batch(batch), new_pairs)
-        rec = store.write(merged, "profiles", "user_profile", run)
+        rec = store.write(merged, "profiles", "user_profile", run, count=False)
         current = spark.read.parquet(rec["path"])
     if current is None:
         return spark.createDataFrame([], "user_id string, first_seen timestamp, last_seen timestamp, "

@@ -79,11 +79,12 @@ class TableStore:
         return max(recs, key=lambda r: r["committed_at"]) if recs else None
 
     def write(self, df: DataFrame, layer: str, name: str, run_id: str,
-              resume: bool = True, partition_by: list[str] | None = None) -> dict:
+              resume: bool = True, partition_by: list[str] | None = None, count: bool = True) -> dict:
         """Write ``df`` as a new version of ``layer.name`` and commit it.
 
         With ``resume``, a version already committed for ``run_id`` is kept and
-        its record returned without rewriting.
+        its record returned without rewriting. ``count=False`` skips counting
+        the written rows (the record's ``row_count`` is then NULL).
         """
         if resume:
             done = self.committed(layer, name, run_id)
@@ -94,7 +95,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        rows = self.spark.read.parquet(path).count() if count else None
         record = {"layer": layer, "name": name, "run_id": run_id, "path": path,
                   "row_count": rows, "committed_at": dt.datetime.now(dt.timezone.utc)}
         self.spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1) \
