@@ -33,10 +33,21 @@ def _late():
 
 
 def delivery_profile(df: DataFrame, source: str) -> DataFrame:
-    """Rows, distinct rows, distinct events and late arrivals of one log, as one row."""
+    """Rows, distinct rows, distinct events and late arrivals of one log, as one row.
+
+    Rows are told apart by their event id, their NULL pattern and two
+    independent hashes of all columns (96 bits), so the shuffle carries a few
+    bytes per row instead of whole rows with kilobyte-long text. Two different
+    deliveries of one event would have to collide in both hashes to be merged.
+    """
     has_collect = "collect_inserted_timestamp" in df.columns
-    distinct_rows = df.groupBy(*df.columns).agg(count_if(_late() if has_collect else F.lit(False)).alias("_late"),
-                                                F.count(F.lit(1)).alias("_n"))
+    cols = [F.col(c) for c in df.columns]
+    # Spark's hashes skip NULL columns, so the NULL pattern is part of the key too.
+    nulls = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    keyed = df.select("event_uuid", F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2"),
+                      nulls.alias("_nulls"), (_late() if has_collect else F.lit(False)).alias("_is_late"))
+    distinct_rows = keyed.groupBy("event_uuid", "_h1", "_h2", "_nulls").agg(
+        count_if(F.col("_is_late")).alias("_late"), F.count(F.lit(1)).alias("_n"))
     # One pass: distinct rows grouped again by event id.
     per_event = distinct_rows.groupBy("event_uuid").agg(
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"), F.sum("_late").alias("_late"))
