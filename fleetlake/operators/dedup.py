@@ -16,16 +16,15 @@ def deduplicate_events(df: DataFrame, keys: list[str] | str = "event_uuid",
                        order_by: list[str] | str | None = "collect_inserted_timestamp") -> DataFrame:
     """One row per ``keys``: the delivery first in ``order_by`` (NULLs last).
 
-    Ties on ``order_by`` are broken by the remaining columns, which makes the
-    choice deterministic; exact copies are interchangeable anyway. Applying it
-    twice changes nothing.
+    Deliveries that tie on ``order_by`` are copies, so any of them will do; a
+    hash of the whole row breaks such ties deterministically without sorting on
+    every column. Applying it twice changes nothing.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     order = [] if order_by is None else ([order_by] if isinstance(order_by, str) else list(order_by))
     order = [c for c in order if c in df.columns]
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    w = Window.partitionBy(*keys).orderBy(
-        *[F.col(c).asc_nulls_last() for c in order], *[F.col(c).asc_nulls_last() for c in rest])
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order], row_hash)
     return (
         df.withColumn("_delivery", F.row_number().over(w))
         .where(F.col("_delivery") == 1)
