@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -61,10 +62,18 @@ class TableStore:
 
     def commits(self) -> DataFrame:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_dir)
+            return (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
+                    .parquet(self.commit_dir))
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
+    def _append(self, records: list[dict]) -> None:
+        # Each commit lands in its own folder, so concurrent writers never
+        # share a job's temporary directory.
+        self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1) \
+            .write.mode("errorifexists").parquet(f"{self.commit_dir}/c-{uuid.uuid4().hex}")
+        self._load().extend(records)
+
     def _load(self) -> list[dict]:
         # The log holds one small record per table version, so it is read once
         # per store and kept up to date by this store's own commits.
@@ -98,9 +107,7 @@ class TableStore:
         rows = self.spark.read.parquet(path).count() if count else None
         record = {"layer": layer, "name": name, "run_id": run_id, "path": path,
                   "row_count": rows, "committed_at": dt.datetime.now(dt.timezone.utc)}
-        self.spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(self.commit_dir)
-        self._load().append(record)
+        self._append([record])
         return record
 
     def write_all(self, tables: list[tuple[DataFrame, str, str]], run_id: str,
@@ -139,9 +146,7 @@ class TableStore:
         now = dt.datetime.now(dt.timezone.utc)
         records = [{"layer": layer, "name": name, "run_id": run_id, "path": self.path(layer, name, run_id),
                     "row_count": rows[(layer, name)], "committed_at": now} for _, layer, name in todo]
-        self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(self.commit_dir)
-        self._load().extend(records)
+        self._append(records)
         out.update({(r["layer"], r["name"]): r for r in records})
         return out
 
@@ -149,9 +154,7 @@ class TableStore:
         """Commit output that the caller wrote itself (for example a merge batch)."""
         record = {"layer": layer, "name": name, "run_id": run_id, "path": path,
                   "row_count": row_count, "committed_at": dt.datetime.now(dt.timezone.utc)}
-        self.spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(self.commit_dir)
-        self._load().append(record)
+        self._append([record])
         return record
 
     def write_runs(self, df: DataFrame, layer: str, name: str, run_column: str,
@@ -170,9 +173,7 @@ class TableStore:
         now = dt.datetime.now(dt.timezone.utc)
         records = [{"layer": layer, "name": name, "run_id": r, "path": path,
                     "row_count": counts.get(r, 0), "committed_at": now} for r in run_ids]
-        self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(self.commit_dir)
-        self._load().extend(records)
+        self._append(records)
         return {r["run_id"]: r for r in records}
 
     def read(self, layer: str, name: str, run_id: str | None = None) -> DataFrame:
