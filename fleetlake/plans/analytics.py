@@ -245,6 +245,20 @@ def net_revenue(purchases: DataFrame) -> DataFrame:
                  .alias("net_revenue")))
 
 
+def clan_activity(battles: DataFrame) -> DataFrame:
+    """Battle events, distinct players and distinct matches per clan and day.
+
+    Clan names are trimmed (some arrive with stray spaces); rows without a
+    clan are left out.
+    """
+    clan = F.trim(F.col("clan_name"))
+    return (battles.where(clan.isNotNull() & (clan != ""))
+            .groupBy(utc_date("event_timestamp").alias("event_date"), clan.alias("clan_name"))
+            .agg(F.count_distinct("event_uuid").alias("battle_count"),
+                 F.count_distinct("user_id").alias("player_count"),
+                 F.count_distinct("multiplayer_battle_id").alias("match_count")))
+
+
 def approx_daily_actives(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct users per date (relative standard deviation ``rsd``)."""
     return (sessions.groupBy(utc_date("event_timestamp").alias("activity_date"))
@@ -341,6 +355,10 @@ def net_revenue_excluding_test(spark: SparkSession, source_dir: str) -> DataFram
     return net_revenue(GameLogs(spark, source_dir).purchases)
 
 
+def clan_activity_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clan_activity(GameLogs(spark, source_dir).battles)
+
+
 def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_daily_actives(GameLogs(spark, source_dir).sessions)
 

@@ -26,11 +26,11 @@ RETURNING = "returning_users"
 COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 
 
-def _run_id(as_of) -> str:
+def run_id_for(as_of) -> str:
     return as_date(as_of).isoformat()
 
 
-def _store(spark: SparkSession, source_dir: str, root: str | None) -> TableStore:
+def store_for(spark: SparkSession, source_dir: str, root: str | None) -> TableStore:
     return TableStore(spark, root or default_root(spark, source_dir))
 
 
@@ -109,19 +109,19 @@ def _counts(spark: SparkSession, pairs: list[tuple[str, int]]) -> DataFrame:
 
 def raw_tables_ingestion(spark: SparkSession, source_dir: str, as_of=None, root: str | None = None) -> DataFrame:
     """Land the six raw logs: ``source, row_count, null_join_key_count``."""
-    return build_raw(spark, source_dir, _store(spark, source_dir, root), _run_id(as_of))
+    return build_raw(spark, source_dir, store_for(spark, source_dir, root), run_id_for(as_of))
 
 
 def dwh_layer_build(spark: SparkSession, source_dir: str, as_of=None, root: str | None = None) -> DataFrame:
     """Build the cleaned layer (after the raw layer, if it is not committed yet)."""
-    store, run = _store(spark, source_dir, root), _run_id(as_of)
+    store, run = store_for(spark, source_dir, root), run_id_for(as_of)
     build_raw(spark, source_dir, store, run)
     return _counts(spark, build_cleaned(spark, store, run))
 
 
 def bi_layer_build(spark: SparkSession, source_dir: str, as_of=None, root: str | None = None) -> DataFrame:
     """Build the star schema (after the earlier layers, if not committed yet)."""
-    store, run = _store(spark, source_dir, root), _run_id(as_of)
+    store, run = store_for(spark, source_dir, root), run_id_for(as_of)
     build_raw(spark, source_dir, store, run)
     build_cleaned(spark, store, run)
     return _counts(spark, build_star(spark, store, run))

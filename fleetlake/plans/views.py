@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from fleetlake.plans import headline as h
 from fleetlake.plans import per_user as u
 from fleetlake.plans.layers import (
-    StarLogs, _run_id, _store, build_cleaned, build_raw, build_star,
+    StarLogs, run_id_for, store_for, build_cleaned, build_raw, build_star,
 )
 from fleetlake.sources.logs import GameLogs
 
@@ -109,7 +109,7 @@ def publish_views(logs: GameLogs, as_of) -> DataFrame:
 
 def kpi_calculations(spark: SparkSession, source_dir: str, as_of=None, root: str | None = None) -> DataFrame:
     """Publish the 31 scheduled KPI views over the star schema: ``view_name, row_count``."""
-    store, run = _store(spark, source_dir, root), _run_id(as_of)
+    store, run = store_for(spark, source_dir, root), run_id_for(as_of)
     build_raw(spark, source_dir, store, run)
     build_cleaned(spark, store, run)
     build_star(spark, store, run)
@@ -122,7 +122,7 @@ def daily_full_refresh(spark: SparkSession, source_dir: str, as_of=None, root: s
     Restarting a stopped run resumes from the committed tables; a second full
     run rewrites nothing and returns the same rows.
     """
-    store, run = _store(spark, source_dir, root), _run_id(as_of)
+    store, run = store_for(spark, source_dir, root), run_id_for(as_of)
     raw = build_raw(spark, source_dir, store, run).select(
         F.lit("raw").alias("layer"), F.col("source").alias("name"), "row_count")
     cleaned = spark.createDataFrame(build_cleaned(spark, store, run), "name string, row_count bigint")

@@ -87,6 +87,7 @@ QUERIES: dict[str, Query] = {
     "approx_daily_active_users": analytics.approx_daily_active_users,
     "approx_battles_per_user_quantiles": analytics.approx_battles_per_user_quantiles,
     "spender_status_history": analytics.spender_status_history,
+    "clan_activity_daily": analytics.clan_activity_daily,
     "churn_prediction": models.churn_prediction,
     "conversion_propensity": models.conversion_propensity,
     "player_segments": models.player_segments,
