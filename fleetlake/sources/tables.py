@@ -85,7 +85,7 @@ class TableStore:
         """The latest commit record of a table (of one run, if given), or None."""
         recs = [r for r in self._load() if r["layer"] == layer and r["name"] == name
                 and (run_id is None or r["run_id"] == run_id)]
-        return max(recs, key=lambda r: r["committed_at"]) if recs else None
+        return max(recs, key=lambda r: (r["committed_at"], r["run_id"])) if recs else None
 
     def write(self, df: DataFrame, layer: str, name: str, run_id: str,
               resume: bool = True, partition_by: list[str] | None = None, count: bool = True) -> dict:

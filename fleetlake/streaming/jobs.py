@@ -91,7 +91,11 @@ def hourly_battles(spark: SparkSession, source_dir: str, root: str | None = None
         store.write(snapshot, "result", "hourly_battles", f"{batch_id:09d}", resume=False)
 
     _run(stream, process, f"{home}/_checkpoint", "complete")
-    return TableStore(spark, home).read("result", "hourly_battles")
+    try:
+        return TableStore(spark, home).read("result", "hourly_battles")
+    except LookupError:
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, "
+                                         "multiplayer_battle_mode string, battle_count bigint")
 
 
 def daily_revenue(spark: SparkSession, source_dir: str, root: str | None = None,
@@ -132,7 +136,11 @@ def daily_revenue(spark: SparkSession, source_dir: str, root: str | None = None,
 
     _run(log_stream(spark, source_dir, "iap_purchases", max_files_per_trigger), process,
          f"{home}/_checkpoint")
-    return spark.read.parquet(result).select("event_date", "purchase_count", "buyer_count", "revenue")
+    try:
+        return spark.read.parquet(result).select("event_date", "purchase_count", "buyer_count", "revenue")
+    except AnalysisException:
+        return spark.createDataFrame([], "event_date date, purchase_count bigint, buyer_count bigint, "
+                                         "revenue decimal(28,2)")
 
 
 # Queries over a source directory.
