@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 
 
 def _ensure_checkpoint_dir(spark) -> None:
-    sc = spark.sparkContext
+    """Use the cluster's checkpoint directory; set one under the warehouse only if none is set."""
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A Spark Connect session checkpoints where its server is configured to.
+        return
     if sc.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
