@@ -56,6 +56,17 @@ def since(c: str | Column, as_of, days: int) -> Column:
     return _col(c) >= F.lit(start)
 
 
+def since_on_grain(as_of, days: int) -> Column:
+    """``W(days)`` on a session grain: the timestamp bound plus the same bound on ``session_date``.
+
+    The two are equivalent (a UTC date on or after ``d`` is an instant on or
+    after ``d`` 00:00 UTC); the date form lets a grain stored partitioned by
+    ``session_date`` skip whole partitions.
+    """
+    start = as_date(as_of) - dt.timedelta(days=days)
+    return since("event_timestamp", as_of, days) & (F.col("session_date") >= F.lit(start))
+
+
 def within(c: str | Column, as_of, days: int) -> Column:
     """The timestamp's UTC date lies in ``[as_of - days, as_of]``."""
     end = as_date(as_of)

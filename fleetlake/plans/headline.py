@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.columns import MONEY_SUM, is_true, join_key, ratio, since
+from fleetlake.functions.columns import MONEY_SUM, is_true, join_key, ratio, since, since_on_grain
 from fleetlake.plans.common import registered_ids
 from fleetlake.sources.logs import GameLogs
 
@@ -51,13 +51,13 @@ def spender_count(sessions: DataFrame, as_of, days: int, column: str) -> DataFra
 
 def fact_revenue(grain: DataFrame, as_of, days: int, column: str) -> DataFrame:
     """Purchase cost summed over fact rows of sessions in ``W(days)``, fan-out included."""
-    return grain.where(since("event_timestamp", as_of, days)).agg(
+    return grain.where(since_on_grain(as_of, days)).agg(
         F.sum("fact_revenue").cast(MONEY_SUM).alias(column))
 
 
 def revenue_per_user(grain: DataFrame, as_of, days: int, period: str) -> DataFrame:
     """ARPU: active users, fact revenue and their ratio over ``W(days)``."""
-    g = grain.where(since("event_timestamp", as_of, days))
+    g = grain.where(since_on_grain(as_of, days))
     users, revenue = f"active_users_{period}", f"revenue_{period}"
     return g.agg(
         F.count_distinct("user_id").alias(users),
@@ -71,7 +71,7 @@ def revenue_per_spender(grain: DataFrame, as_of, days: int, period: str) -> Data
     The spender filter applies to the revenue too: only the flagged sessions'
     purchases count.
     """
-    g = grain.where(since("event_timestamp", as_of, days) & is_true("user_is_spender"))
+    g = grain.where(since_on_grain(as_of, days) & is_true("user_is_spender"))
     users, revenue = f"spenders_{period}", f"revenue_{period}"
     return g.agg(
         F.count_distinct("user_id").alias(users),

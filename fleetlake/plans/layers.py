@@ -87,9 +87,14 @@ class StarLogs(GameLogs):
         self._grain = None
 
     def grain(self) -> DataFrame:
-        """The session grain, written once per run and shared by every view that needs it."""
+        """The session grain, written once per run and shared by every view that needs it.
+
+        It is stored partitioned by session date, so a view's window reads only
+        the dates it covers.
+        """
         if self._grain is None:
-            rec = self.store.write(super().grain(), "kpi_work", "session_grain", self.run_id)
+            rec = self.store.write(super().grain(), "kpi_work", "session_grain", self.run_id,
+                                   partition_by=["session_date"])
             self._grain = self.spark.read.parquet(rec["path"])
         return self._grain
 

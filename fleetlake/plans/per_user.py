@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.columns import MONEY_SUM, join_key, ratio, since, utc_date
+from fleetlake.functions.columns import MONEY_SUM, join_key, ratio, since_on_grain, utc_date
 from fleetlake.plans.headline import grain_of
 from fleetlake.sources.logs import GameLogs
 
@@ -113,7 +113,7 @@ def revenue_per_active_day(grain: DataFrame, column: str, as_of=None,
     """
     g = grain.where(F.col("user_id").isNotNull())
     if days is not None:
-        g = g.where(since("event_timestamp", as_of, days))
+        g = g.where(since_on_grain(as_of, days))
     per_user = (g.groupBy("user_id")
                 .agg(F.sum("fact_revenue").cast(MONEY_SUM).alias("rev"),
                      F.count_distinct("session_date").alias("active_days"),
