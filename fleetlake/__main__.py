@@ -10,9 +10,8 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
-
 from fleetlake.registry import QUERIES
+from fleetlake.session import session
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -29,7 +28,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if a.query not in QUERIES or not a.source_dir:
         p.error("give a known query and a source directory (see --list)")
-    spark = SparkSession.builder.appName(f"fleetlake-{a.query}").getOrCreate()
+    spark = session(f"fleetlake-{a.query}")
     fn = QUERIES[a.query]
     kwargs = {"as_of": a.as_of} if a.as_of and "as_of" in inspect.signature(fn).parameters else {}
     df = fn(spark, a.source_dir, **kwargs)
