@@ -1,4 +1,4 @@
-"""Declared schemas of the six raw game logs and the star-schema contracts.
+"""Declared schemas of the six raw game logs and the star-schema definitions.
 
 The declared types are enforced on read: a file whose physical type differs
 from its declaration fails the scan instead of flowing on with a wrong type.
