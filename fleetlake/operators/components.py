@@ -4,9 +4,10 @@ Users are linked when they share a match. Rather than emitting every pair of
 players of a match (quadratic in the match size), each round sends every
 user's current label to its matches and back: a match takes the smallest label
 of its players, and a user the smallest label of its matches. Every round is
-two aggregations over the (user, match) edge list. The loop stops when no
-label changes; the number of rounds grows with the graph's diameter, not with
-its size. Each round's labels are written with ``checkpoint()`` to the
+two aggregations over the (user, match) edge list, plus one pointer-jumping
+join that lets a node adopt its label's label. The loop stops when no label
+changes; with the jumps the number of rounds grows roughly with the logarithm
+of the longest chain, not with the graph's size. Each round's labels are written with ``checkpoint()`` to the
 session's checkpoint directory, which cuts the lineage and survives the loss
 of an executor.
 """
@@ -48,9 +49,16 @@ def connected_components(edges: DataFrame, node: str, group: str,
     for i in range(max_rounds):
         group_label = e.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
         proposed = (e.join(group_label, "g").groupBy("n").agg(F.min("gl").alias("pl")))
-        new = (labels.join(proposed, "n", "left")
+        hop = (labels.join(proposed, "n", "left")
                .select("n", F.least("label", F.coalesce("pl", "label")).alias("label"),
-                       (F.col("pl") < F.col("label")).alias("changed")))
+                       F.col("label").alias("_old")))
+        # Pointer jumping: a node also takes its label's own label. Labels always
+        # name a node of the same component, so this only shortens the chains
+        # that propagation would otherwise walk one hop per round.
+        via = hop.select(F.col("n").alias("_ln"), F.col("label").alias("_ll"))
+        new = (hop.join(via, hop["label"] == via["_ln"], "left")
+               .select("n", F.least("label", F.coalesce("_ll", "label")).alias("label"), "_old")
+               .withColumn("changed", F.col("label") < F.col("_old")).drop("_old"))
         new = new.checkpoint()
         changed = new.where(F.col("changed")).limit(1).count()
         labels = new.select("n", "label")

@@ -178,3 +178,13 @@ def test_change_intervals_match_brute_force(spark):
         for i, (t, f) in enumerate(starts):
             want.append((u, f, t, starts[i + 1][0] if i + 1 < len(starts) else None))
     assert len(got) == len(want) and set(got) == set(want)
+
+
+def test_components_long_chain_settles_in_few_rounds(spark):
+    # 500 users linked in a line need ~500 rounds of plain propagation; pointer
+    # jumping must settle it within 30.
+    n = 500
+    pairs = [(f"u{i:04d}", f"m{i}") for i in range(n)] + [(f"u{i + 1:04d}", f"m{i}") for i in range(n - 1)]
+    df = spark.createDataFrame(pairs, "user_id string, multiplayer_battle_id string")
+    rows = connected_components(df, "user_id", "multiplayer_battle_id", max_rounds=30).collect()
+    assert {(r.component_id, r.component_size) for r in rows} == {("u0000", n)} and len(rows) == n
