@@ -1,10 +1,12 @@
 """Readers for the six game logs.
 
-Every reader returns the declared columns with their declared types: each
-column of the file is cast to its declaration (a no-op cast disappears from the
-plan, so pruning and pushdown are kept), a declared column the file lacks
-reads as NULL, and an undeclared column is dropped. Under ANSI mode a value
-that does not fit its declared type fails the read instead of flowing on.
+Every reader applies the declared schema on read. The scan returns the
+declared columns with their declared types: narrower stored types are widened
+(an int column declared bigint reads as bigint), a declared column the file
+lacks reads as NULL, and an undeclared column is never read. A stored type that
+cannot become its declaration fails the scan instead of flowing on. Reading
+with a known schema also skips footer inference, and pruning and pushdown work
+on the declared types.
 """
 
 from __future__ import annotations
@@ -12,7 +14,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import join_key
 from fleetlake.sources.schemas import LOG_SCHEMAS
@@ -24,11 +25,7 @@ def log_path(source_dir: str, name: str) -> str:
 
 def read_log(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw log from ``source_dir/name.parquet`` as its declared columns and types."""
-    raw = spark.read.parquet(log_path(source_dir, name))
-    present = set(raw.columns)
-    return raw.select([
-        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in LOG_SCHEMAS[name].fields])
+    return spark.read.schema(LOG_SCHEMAS[name]).parquet(log_path(source_dir, name))
 
 
 def with_join_key(df: DataFrame, separator: str = "") -> DataFrame:
