@@ -89,3 +89,26 @@ def test_star_fact_rows_equal_left_joins(spark, odd, root):
         SELECT s.event_uuid, b.event_uuid, p.event_id, t.event_uuid
         FROM s LEFT JOIN b ON s.k = b.k LEFT JOIN p ON s.k = p.k LEFT JOIN t ON s.k = t.k""").fetchall())
     assert got == want
+
+
+def test_quarantine_loses_and_doubles_nothing(spark, odd, root):
+    from fleetlake.plans import quality
+
+    reasons = quality.quarantine_bad_events(spark, odd, root=root)
+    assert reasons.count() == reasons.select("source", "event_uuid").distinct().count()
+    store = TableStore(spark, root)
+    quarantined = store.read("quarantine", "quarantined_events")
+    logs = GameLogs(spark, odd)
+    for name in ("session_starts", "logins", "battles", "iap_purchases", "ship_transactions"):
+        accepted = store.read("accepted", name).count()
+        held = quarantined.where(F.col("source") == name).count()
+        assert accepted + held == logs.log(name).count(), name
+
+
+def test_backfill_matches_direct_queries_on_odd_rows(spark, odd, root):
+    rows = {(r.as_of, r.metric): r.value
+            for r in backfill.headline_kpi_backfill(spark, odd, start="2026-02-28", end="2026-03-02",
+                                                    root=root).collect()}
+    for day in ("2026-02-28", "2026-03-02"):
+        for r in views.headline_metrics(GameLogs(spark, odd), day).collect():
+            assert rows[(dt.date.fromisoformat(day), r.metric)] == r.value, (day, r.metric)
