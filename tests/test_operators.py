@@ -188,3 +188,21 @@ def test_components_long_chain_settles_in_few_rounds(spark):
     df = spark.createDataFrame(pairs, "user_id string, multiplayer_battle_id string")
     rows = connected_components(df, "user_id", "multiplayer_battle_id", max_rounds=30).collect()
     assert {(r.component_id, r.component_size) for r in rows} == {("u0000", n)} and len(rows) == n
+
+
+def test_rerunning_a_merge_batch_changes_nothing(spark, odd, scratch_dir):
+    from fleetlake.operators.merge import insert_new_events, read_merged
+    from fleetlake.plans.incremental import MERGE_COLUMNS, _batch_dates
+    from fleetlake.functions.columns import within
+
+    ships = GameLogs(spark, odd).ships
+    table = scratch_dir + "/merged"
+    days = _batch_dates(ships, "collect_inserted_timestamp")
+    for i, day in enumerate(days):
+        insert_new_events(spark, table, ships.where(within("collect_inserted_timestamp", day, 0)), i, MERGE_COLUMNS)
+    before = sorted(map(tuple, read_merged(spark, table, MERGE_COLUMNS).collect()))
+    k = len(days) // 2
+    insert_new_events(spark, table, ships.where(within("collect_inserted_timestamp", days[k], 0)), k, MERGE_COLUMNS)
+    after = sorted(map(tuple, read_merged(spark, table, MERGE_COLUMNS).collect()))
+    assert after == before
+    assert len(before) == ships.select("event_uuid").distinct().count()
