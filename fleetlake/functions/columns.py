@@ -97,10 +97,13 @@ def join_key(session_id: str | Column, user_id: str | Column, separator: str = "
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:
     """``numerator / denominator`` rounded half up to 2 decimals; NULL when dividing by 0.
 
-    The numerator is taken as an exact decimal so that the division is exact
-    decimal arithmetic, never a float.
+    The numerator is taken as an exact decimal(28,2), so the division is exact
+    decimal arithmetic (never a float) carried to 12 decimal places before the
+    half-up rounding. A wider numerator would leave Spark only 6 places, and a
+    second rounding could then move a result by 0.01 once denominators pass
+    about ten thousand.
     """
-    num = _col(numerator).cast("decimal(38,2)")
+    num = _col(numerator).cast("decimal(28,2)")
     den = _col(denominator)
     return F.round(F.try_divide(num, den), 2).cast(RATIO)
 
