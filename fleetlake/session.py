@@ -10,7 +10,9 @@ JVM heap.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -28,3 +30,30 @@ def session(app_name: str = "fleetlake", conf: dict[str, str] | None = None) ->
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on the driver's own machine, so that its local folders are shared."""
+    master = spark.conf.get("spark.master", "")
+    return master == "local" or master.startswith("local[")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate data that driver and executors share.
+
+    That is the session's ``spark.checkpoint.dir``. A local session without one gets a temporary
+    folder; on a cluster that would lose data with an executor, so there the setting is required.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None and not is_local(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="fleetlake-checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df``, computed once and kept in the shared folder, where it outlives executors."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
