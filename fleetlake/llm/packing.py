@@ -17,8 +17,8 @@ from fleetlake.session import saved
 
 #: How byte-level BPE vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids a Python worker remembers before it starts afresh (about 200 bytes each).
-REMEMBERED_WORDS = 600_000
+#: Words of up to SHORT characters whose ids a Python worker remembers before it starts afresh.
+SHORT, REMEMBERED_WORDS = 12, 1_000_000
 #: Pieces that are packed together in one task.
 PIECES_PER_GROUP = 20_000
 
@@ -30,7 +30,9 @@ class _WordIds(dict):
         self.encode = encode
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = array("I", self.encode(" " + word)).tobytes()
+        ids = array("I", self.encode(" " + word)).tobytes()
+        if len(word) <= SHORT:
+            self[word] = ids
         return ids
 
 
