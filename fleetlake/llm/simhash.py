@@ -99,7 +99,8 @@ def thresholds(n: int, both: np.ndarray, groups: list[list[int]], distance: int)
     rows sent to find a partner, and a tenth for each pair that must then be compared; the chance of
     agreement comes from how often each bit is set. The best sum is found by dynamic programming.
     """
-    mean = both.diagonal() / max(n, 1)
+    n = max(n, 1)
+    mean = both.diagonal() / n
     best: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}
     for group in groups:
         chance = np.array([1.0])  # of 0, 1, ... differing bits between two fingerprints
