@@ -118,12 +118,17 @@ def is_true(c: str | Column) -> Column:
     return F.coalesce(_col(c), F.lit(False))
 
 
+def trimmed(c: str | Column) -> Column:
+    """Without white space of any kind at both ends."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def folded_upper(c: str | Column) -> Column:
-    return F.upper(F.trim(_col(c)))
+    return F.upper(trimmed(c))
 
 
 def folded_lower(c: str | Column) -> Column:
-    return F.lower(F.trim(_col(c)))
+    return F.lower(trimmed(c))
 
 
 def count_if(cond: Column) -> Column:

@@ -9,10 +9,11 @@ rerun) stores exactly the same rows. No batch rewrites another's rows.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.sources.tables import read_if_exists
+
 
 def earliest_delivery(df: DataFrame, columns: list[str], key: str = "event_uuid",
                       order: str = "collect_inserted_timestamp") -> DataFrame:
@@ -23,10 +24,7 @@ def earliest_delivery(df: DataFrame, columns: list[str], key: str = "event_uuid"
 
 
 def stored_batches(spark: SparkSession, table_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table_path)
-    except AnalysisException:
-        return None
+    return read_if_exists(spark, table_path)
 
 
 def insert_new_events(spark: SparkSession, table_path: str, batch: DataFrame, batch_id: int,

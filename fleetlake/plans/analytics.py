@@ -68,7 +68,7 @@ def rolling_actives(sessions: DataFrame, spans=(1, 7, 30)) -> DataFrame:
         deltas.append(F.struct(F.lit(n).alias("span"), end.alias("at"), F.lit(-1).alias("delta")))
     events = days.select(F.inline(F.array(*deltas)))
     hist = events.groupBy("at").pivot("span", list(spans)).agg(F.sum("delta"))
-    spine = date_spine(days)
+    spine = date_spine(sessions.select(utc_date("event_timestamp").alias("d")))
     run = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = spine.join(hist.withColumnRenamed("at", "d"), "d", "left")
     cols = [F.sum(F.coalesce(F.col(str(n)), F.lit(0))).over(run).cast("bigint").alias(f"c{n}")
@@ -208,13 +208,12 @@ def spender_flag_mismatches(sessions: DataFrame, purchases: DataFrame) -> DataFr
 
 
 def new_vs_returning(sessions: DataFrame, registrations: DataFrame) -> DataFrame:
-    days = (sessions.where(F.col("user_id").isNotNull())
-            .select("user_id", utc_date("event_timestamp").alias("activity_date")).distinct())
+    days = sessions.select("user_id", utc_date("event_timestamp").alias("activity_date")).distinct()
     regs = registered_ids(registrations).withColumn("registered", F.lit(True))
     return (days.join(regs, "user_id", "left")
             .groupBy("activity_date")
             .agg(count_if(F.col("registered").isNotNull()).alias("new_active"),
-                 count_if(F.col("registered").isNull()).alias("returning_active")))
+                 count_if(F.col("user_id").isNotNull() & F.col("registered").isNull()).alias("returning_active")))
 
 
 def churned(sessions: DataFrame, as_of) -> DataFrame:

@@ -91,7 +91,7 @@ def _engaged_over_new(sessions: DataFrame, registrations: DataFrame, events: Dat
     active_new = (window.select("user_id").distinct()
                   .join(registered_ids(registrations), "user_id", "left_semi"))
     keys = window.select(join_key("session_id", "user_id").alias("join_key")) \
-        .where(F.col("join_key").isNotNull()).distinct()
+        .where(F.col("join_key").isNotNull())  # no distinct(): it would keep a hot key's join from being split
     engaged = (events.select(join_key("session_id", "user_id").alias("join_key"), "user_id")
                .where(F.col("user_id").isNotNull())
                .join(keys, "join_key", "left_semi").select("user_id").distinct())

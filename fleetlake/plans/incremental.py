@@ -1,109 +1,86 @@
 """Incremental maintenance of keyed tables from daily arrival batches.
 
-Both jobs process the arrival dates in order, record each finished date in the
-table store's commit log, and skip finished dates when run again. A rerun is
-therefore a no-op and a stopped run resumes with the next date.
+Both jobs keep their tables by date and record in the table store's commit log what
+each date was made from. A run redoes the dates whose source rows have changed, so a
+rerun over unchanged logs writes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.columns import utc_date, within
-from fleetlake.operators.merge import insert_new_events, read_merged
+from fleetlake.functions.columns import utc_date
+from fleetlake.operators.merge import earliest_delivery
 from fleetlake.sources.logs import GameLogs
 from fleetlake.sources.tables import TableStore, default_root
 
 MERGE_COLUMNS = ["event_uuid", "event_id", "event_timestamp", "collect_inserted_timestamp",
                  "user_id", "session_id", "ship_name", "sc_amount"]
-PROFILE_COLUMNS = ["user_id", "first_seen", "last_seen", "user_level", "platform",
-                   "user_is_spender", "session_count"]
 
 
-def _batch_dates(df: DataFrame, ts: str) -> list:
-    """The distinct UTC dates of ``ts``, in order (one small row per calendar day)."""
-    return [r[0] for r in df.select(utc_date(ts).alias("d")).distinct().orderBy("d").collect()]
+def _day_contents(log: DataFrame, day: Column) -> dict[str, str]:
+    """For each day of the log, its number of rows and a checksum of them (one small row a day)."""
+    mark = F.sum(F.pmod(F.xxhash64(*log.columns), F.lit(1_000_000_007)))
+    days = log.groupBy(day.alias("d")).agg(F.count("*").alias("n"), mark.alias("mark")).where("d is not null")
+    return {r["d"].isoformat(): f"{r['n']}-{r['mark']}" for r in days.collect()}
+
+
+def _changed(contents: dict[str, str], stored: dict[str, dict]) -> list[str]:
+    return sorted(d for d, now in contents.items() if d not in stored or stored[d]["input"] != now)
 
 
 def merge_daily_arrivals(spark: SparkSession, log: DataFrame, store: TableStore, name: str,
                          columns: list[str]) -> DataFrame:
-    """Merge a log's arrivals, one collect date at a time, into a table keyed by event id."""
-    table = f"{store.root}/merged/{name}"
-    for i, day in enumerate(_batch_dates(log, "collect_inserted_timestamp")):
-        run = day.isoformat()
-        if store.committed("merge_batches", name, run) is not None:
-            continue
-        batch = log.where(within("collect_inserted_timestamp", day, 0))
-        insert_new_events(spark, table, batch, i, columns)
-        store.mark("merge_batches", name, run, f"{table}/batch_id={i}")
-    return read_merged(spark, table, columns)
-
-
-def _profile_batch(sessions: DataFrame) -> DataFrame:
-    """Per user over one batch: first and last times, the latest row's values, the batch's sessions."""
-    # Latest by time, then event id; rows equal in both are ordered by arrival and
-    # values, so the pick never depends on partitioning.
-    latest = F.max_by(F.struct("user_level", "platform", "user_is_spender", "event_uuid"),
-                      F.struct("event_timestamp", "event_uuid", "collect_inserted_timestamp",
-                               "user_level", "platform", "user_is_spender"))
-    return sessions.groupBy("user_id").agg(
-        F.min("event_timestamp").alias("first_seen"), F.max("event_timestamp").alias("last_seen"),
-        latest.alias("latest"))
-
-
-def upsert_profiles(current: DataFrame | None, batch: DataFrame, new_sessions: DataFrame) -> DataFrame:
-    """Fold one batch into the profile table: widen the seen range, take the newer latest row
-    (by time, then event id) and add the sessions never seen before."""
-    added = new_sessions.groupBy("user_id").agg(F.count(F.lit(1)).alias("added"))
-    b = batch.join(added, "user_id", "left")
-    if current is None:
-        return b.select("user_id", "first_seen", "last_seen", "latest",
-                        F.coalesce("added", F.lit(0)).cast("bigint").alias("session_count"))
-    c = current.alias("c")
-    n = b.alias("n")
-    j = c.join(n, "user_id", "full")
-    newer = F.col("c.last_seen").isNull() | (
-        F.col("n.last_seen").isNotNull()
-        & (F.struct(F.col("n.last_seen"), F.col("n.latest.event_uuid"))
-           > F.struct(F.col("c.last_seen"), F.col("c.latest.event_uuid"))))
-    return j.select(
-        "user_id",
-        F.least("c.first_seen", "n.first_seen").alias("first_seen"),
-        F.greatest("c.last_seen", "n.last_seen").alias("last_seen"),
-        F.when(newer, F.col("n.latest")).otherwise(F.col("c.latest")).alias("latest"),
-        (F.coalesce("c.session_count", F.lit(0)) + F.coalesce("n.added", F.lit(0))).cast("bigint")
-        .alias("session_count"))
+    """Merge a log's arrivals into a table that keeps each event's earliest delivery.
+
+    The table is kept by arrival date. A run redoes, in one job, the dates from the
+    first one on whose rows in the log differ from those merged before; days that
+    the log no longer holds stay as they are.
+    """
+    day = utc_date("collect_inserted_timestamp")
+    contents, stored = _day_contents(log, day), store.runs("merged", name)
+    if changed := _changed(contents, stored):
+        redo = [d for d in contents if d >= changed[0]]
+        rows = earliest_delivery(log.where(day >= F.lit(changed[0]).cast("date")), columns)
+        kept = store.read_runs({d: r for d, r in stored.items() if d not in redo}, "arrival_date")
+        if kept is not None:
+            rows = rows.join(kept.select("event_uuid"), "event_uuid", "left_anti")
+        store.write_runs(rows.select(*columns, day.alias("arrival_date")), "merged", name, "arrival_date",
+                         redo, changed[0], contents)
+    merged = store.read_runs(store.runs("merged", name), "arrival_date")
+    return log.select(*columns).limit(0) if merged is None else merged.select(*columns)
 
 
 def maintain_profiles(spark: SparkSession, sessions: DataFrame, store: TableStore) -> DataFrame:
-    """Daily upserts (by event date) of one profile row per user from session starts."""
-    s = sessions.where(F.col("user_id").isNotNull())
-    pairs = f"{store.root}/merged/profile_sessions"
-    current = None
-    for i, day in enumerate(_batch_dates(s, "event_timestamp")):
-        run = day.isoformat()
-        done = store.committed("profiles", "user_profile", run)
-        if done is not None:
-            current = spark.read.parquet(done["path"])
-            continue
-        batch = s.where(within("event_timestamp", day, 0))
-        # Sessions are counted once: a (user, session) pair is stored the first time it is seen.
-        ids = batch.where(F.col("session_id").isNotNull()).select(
-            "user_id", "session_id", F.concat_ws("\u0001", "user_id", "session_id").alias("pair"),
-            F.lit(0).alias("t"))
-        insert_new_events(spark, pairs, ids, i, ["pair", "user_id", "session_id"], key="pair", order="t")
-        new_pairs = spark.read.parquet(f"{pairs}/batch_id={i}")
-        merged = upsert_profiles(current, _profile_batch(batch), new_pairs)
-        rec = store.write(merged, "profiles", "user_profile", run, count=False)
-        current = spark.read.parquet(rec["path"])
-    if current is None:
+    """One profile row per user from stored parts: one per user, session id and event date.
+
+    Only dates whose sessions changed since the last run are summarised again, late
+    arrivals included; the profiles are then put together from the parts.
+    """
+    sessions = sessions.where(F.col("user_id").isNotNull())
+    day = utc_date("event_timestamp")
+    contents = _day_contents(sessions, day)
+    if changed := _changed(contents, store.runs("profiles", "sessions")):
+        # Latest by time, then event id; rows equal in both are ordered by arrival and
+        # values, so the pick never depends on partitioning.
+        latest = F.max(F.struct("event_timestamp", "event_uuid", "collect_inserted_timestamp",
+                                "user_level", "platform", "user_is_spender"))
+        dates = [dt.date.fromisoformat(d) for d in changed]
+        parts = sessions.where(day.isin(dates)).groupBy("user_id", "session_id", day.alias("event_date")).agg(
+            F.min("event_timestamp").alias("first_seen"), latest.alias("latest"))
+        store.write_runs(parts, "profiles", "sessions", "event_date", changed, changed[0], contents)
+    parts = store.read_runs(store.runs("profiles", "sessions"), "event_date")
+    if parts is None:
         return spark.createDataFrame([], "user_id string, first_seen timestamp, last_seen timestamp, "
                                          "user_level bigint, platform string, user_is_spender boolean, "
                                          "session_count bigint")
-    return current.select("user_id", "first_seen", "last_seen", F.col("latest.user_level").alias("user_level"),
-                          F.col("latest.platform").alias("platform"),
-                          F.col("latest.user_is_spender").alias("user_is_spender"), "session_count")
+    users = parts.groupBy("user_id").agg(F.min("first_seen").alias("first_seen"), F.max("latest").alias("latest"),
+                                         F.count_distinct("session_id").alias("session_count"))
+    return users.select("user_id", "first_seen", F.col("latest.event_timestamp").alias("last_seen"),
+                        "latest.user_level", "latest.platform", "latest.user_is_spender", "session_count")
 
 
 # Queries over a source directory.

@@ -31,7 +31,7 @@ def run_id_for(as_of) -> str:
 
 
 def store_for(spark: SparkSession, source_dir: str, root: str | None) -> TableStore:
-    return TableStore(spark, root or default_root(spark, source_dir))
+    return TableStore(spark, root or default_root(spark, source_dir), source_dir)
 
 
 def build_raw(spark: SparkSession, source_dir: str, store: TableStore, run_id: str) -> DataFrame:

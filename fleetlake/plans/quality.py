@@ -53,10 +53,10 @@ def delivery_profile(df: DataFrame, source: str) -> DataFrame:
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"), F.sum("_late").alias("_late"))
     return per_event.agg(
         F.lit(source).alias("source"),
-        F.sum("_rows").cast("bigint").alias("row_count"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("row_count"),
         F.count(F.lit(1)).cast("bigint").alias("event_count"),
-        (F.sum("_rows") - F.sum("_distinct")).cast("bigint").alias("exact_copy_count"),
-        (F.sum("_distinct") - F.count(F.lit(1))).cast("bigint").alias("redelivery_count"),
+        F.coalesce(F.sum("_rows") - F.sum("_distinct"), F.lit(0)).cast("bigint").alias("exact_copy_count"),
+        F.coalesce(F.sum("_distinct") - F.count(F.lit(1)), F.lit(0)).cast("bigint").alias("redelivery_count"),
         F.coalesce(F.sum("_late"), F.lit(0)).cast("bigint").alias("late_count"))
 
 
@@ -150,7 +150,7 @@ def validate_raw_logs(spark: SparkSession, source_dir: str, as_of=None) -> DataF
 
 
 def quarantine_bad_events(spark: SparkSession, source_dir: str, as_of=None, root: str | None = None) -> DataFrame:
-    store = TableStore(spark, root or default_root(spark, source_dir))
+    store = TableStore(spark, root or default_root(spark, source_dir), source_dir)
     return split_quarantine(spark, source_dir, store, as_of)
 
 

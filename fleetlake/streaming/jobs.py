@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.columns import MONEY_SUM, utc_date
 from fleetlake.operators.merge import insert_new_events, read_merged
 from fleetlake.sources.schemas import LOG_SCHEMAS
-from fleetlake.sources.tables import TableStore, default_root
+from fleetlake.sources.tables import TableStore, default_root, read_if_exists
 
 INGEST_COLUMNS = ["event_uuid", "event_id", "event_timestamp", "collect_inserted_timestamp",
                   "user_id", "session_id", "multiplayer_battle_id"]
@@ -118,12 +118,10 @@ def daily_revenue(spark: SparkSession, source_dir: str, root: str | None = None,
         dates = [r[0] for r in events.select("event_date").distinct().collect()]
         if not dates:
             return
-        try:
-            prior = (session.read.parquet(seen)
-                     .where(F.col("event_date").isin(dates) & (F.col("batch_id") < F.lit(batch_id))))
+        prior = read_if_exists(session, seen)
+        if prior is not None:
+            prior = prior.where(F.col("event_date").isin(dates) & (F.col("batch_id") < F.lit(batch_id)))
             events = events.join(prior.select("event_uuid"), "event_uuid", "left_anti")
-        except AnalysisException:
-            pass
         (events.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "batch_id").parquet(seen))
         touched = session.read.parquet(seen).where(F.col("event_date").isin(dates))
