@@ -114,11 +114,10 @@ def build_fact(sessions: DataFrame, battles: DataFrame, purchases: DataFrame,
 
     Inputs are the star dimensions (renamed columns). Sessions are first
     left-joined to purchases and ship transactions (few per session). Battles,
-    where one account's sessions hold a tenth of all rows, are joined last as
-    an inner join plus an anti join for sessions without battles: an inner
-    join's skewed partitions can be split by adaptive execution, whereas a left
-    join cannot split its right side. Every join uses the session key, and
-    NULL keys are spread instead of landing in one task. Events whose key
+    where one account's sessions hold a tenth of all rows, are joined last, as
+    an inner join plus an anti join for sessions without battles. Every join
+    uses the session key and shares its shuffle, so one session's battles meet
+    in one task. NULL keys are spread instead of landing in one task. Events whose key
     matches no session are not in the fact.
     """
     salt = spread_null_key(F.col("session_android_join_key"), F.col("session_event_uuid"))
