@@ -11,6 +11,7 @@ JVM heap.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,3 +58,13 @@ def saved(df: DataFrame) -> DataFrame:
     """``df``, computed once and kept in the shared folder, where it outlives executors."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Like :func:`saved`, but as Parquet: smaller, with columns that can be read alone.
+
+    Spark knows the size of such a table when it plans a join, and so sends a small one to all tasks.
+    """
+    folder = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
