@@ -127,6 +127,20 @@ def test_repeated_lines(spark, nothing):
     assert lines.without_repeated_lines(nothing).count() == 0
 
 
+def test_lines_with_one_edit_anywhere(spark):
+    rng, rows = random.Random(5), []
+    for n in range(11, 15):
+        for at in range(n + 1):
+            for edit in ([], ["new"], ["new", None]):  # a word left out, replaced or added
+                words = [f"w{rng.random()}" for _ in range(n)]
+                gone = 0 if None in edit else 1
+                changed = words[:at] + [w for w in edit if w] + words[at + gone:]
+                if at < n or not gone:
+                    rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join(changed))]
+    found = lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == list(range(0, len(rows), 2))
+
+
 def test_quality(spark, docs, nothing):
     rng = random.Random(4)
     good = [(i, prose(rng, 80), "en") for i in range(60)]
