@@ -244,6 +244,33 @@ def net_revenue(purchases: DataFrame) -> DataFrame:
                  .alias("net_revenue")))
 
 
+def ship_tier_mix(battles: DataFrame) -> DataFrame:
+    """Battle events per day, ship tier and battle mode; a missing tier or mode is a group of its own."""
+    return (battles.groupBy(utc_date("event_timestamp").alias("event_date"), "ship_tier", "multiplayer_battle_mode")
+            .agg(F.count_distinct("event_uuid").alias("battle_count")))
+
+
+def payer_conversion(registrations: DataFrame, purchases: DataFrame, days: int = 7) -> DataFrame:
+    """Registered users per registration week and platform, and the share that paid in their first ``days`` days.
+
+    A user counts once, under the platform and date of their earliest registration. Refunds, free
+    and sandbox purchases are no payments.
+    """
+    earliest = F.min(F.struct("event_timestamp", "event_uuid", "collect_inserted_timestamp",
+                              folded_lower("platform").alias("platform"))).alias("r")
+    users = (registrations.where("user_id is not null and event_timestamp is not null")
+             .groupBy("user_id").agg(earliest)
+             .select("user_id", utc_date("r.event_timestamp").alias("registered"), "r.platform"))
+    paid = (purchases.where("usd_cost > 0 and not coalesce(is_sandbox, false)")
+            .select(F.col("user_id").alias("payer"), utc_date("event_timestamp").alias("paid")))
+    in_time = F.col("paid").between(F.col("registered"), F.date_add("registered", days - 1))
+    payers = users.join(paid, (F.col("user_id") == F.col("payer")) & in_time, "left_semi")
+    return (users.join(payers.select("user_id", F.lit(True).alias("pays")), "user_id", "left")
+            .groupBy(F.trunc("registered", "week").alias("registration_week"), "platform")
+            .agg(F.count("*").alias("registered_users"), F.count("pays").alias("payers"))
+            .withColumn("conversion_rate", ratio("payers", "registered_users")))
+
+
 def clan_activity(battles: DataFrame) -> DataFrame:
     """Battle events, distinct players and distinct matches per clan and day.
 
@@ -358,6 +385,15 @@ def clan_activity_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return clan_activity(GameLogs(spark, source_dir).battles)
 
 
+def ship_tier_mix_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ship_tier_mix(GameLogs(spark, source_dir).battles)
+
+
+def payer_conversion_by_platform(spark: SparkSession, source_dir: str) -> DataFrame:
+    logs = GameLogs(spark, source_dir)
+    return payer_conversion(logs.registrations, logs.purchases)
+
+
 def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_daily_actives(GameLogs(spark, source_dir).sessions)
 

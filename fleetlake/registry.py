@@ -88,6 +88,8 @@ QUERIES: dict[str, Query] = {
     "approx_battles_per_user_quantiles": analytics.approx_battles_per_user_quantiles,
     "spender_status_history": analytics.spender_status_history,
     "clan_activity_daily": analytics.clan_activity_daily,
+    "ship_tier_mix_daily": analytics.ship_tier_mix_daily,
+    "payer_conversion_by_platform": analytics.payer_conversion_by_platform,
     "churn_prediction": models.churn_prediction,
     "conversion_propensity": models.conversion_propensity,
     "player_segments": models.player_segments,

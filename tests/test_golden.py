@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from fleetlake.plans import cohorts, headline, per_user
+from fleetlake.plans import analytics, cohorts, headline, per_user
 from fleetlake.sources.logs import GameLogs
 from fleetlake.sources.schemas import LOG_SCHEMAS
 
@@ -146,3 +146,22 @@ def test_per_user(logs):
     assert _by_user(per_user.new_user_battle_count(g, logs.battles, logs.registrations, 14)) == {"1": 3, "2": 2}
     assert _by_user(per_user.battle_participation(logs.sessions, logs.battles)) == \
         {"1": 5, "2": 2, "3": 2, "4": 0, "5": 0, "7": 0, "8": 0, "9": 0}
+
+
+def test_payer_conversion_and_tier_mix(spark):
+    users = _frame(spark, "registrations", [
+        {"user_id": user, "event_timestamp": _day(day), "platform": platform} for user, day, platform in
+        [("1", "01-03", " Android\n"), ("1", "01-09", "ios"), ("2", "01-01", "android"), ("3", "01-07", "ANDROID"),
+         ("4", "01-08", None), (None, "01-08", "ios")]])
+    paid = _frame(spark, "iap_purchases", [
+        {"user_id": user, "event_timestamp": _day(day), "usd_cost": Decimal(cost), "is_sandbox": sandbox} for user, day, cost, sandbox in
+        [("1", "01-09", 5, None), ("1", "01-09", 5, False), ("2", "01-08", 5, False), ("3", "01-07", 5, True), ("3", "01-07", -5, False),
+         ("4", "01-08", 1, False), (None, "01-08", 5, False)]])
+    found = {tuple(r) for r in analytics.payer_conversion(users, paid).collect()}
+    assert found == {(dt.date(2024, 1, 1), "android", 3, 1, Decimal("0.33")), (dt.date(2024, 1, 8), None, 1, 1, Decimal("1.00"))}
+
+    battles = _frame(spark, "battles", [
+        {"event_uuid": event, "event_timestamp": _day("01-03"), "ship_tier": tier, "multiplayer_battle_mode": "duel"}
+        for event, tier in [("a", 1), ("a", 1), ("b", 1), ("b", None)]])
+    assert {tuple(r) for r in analytics.ship_tier_mix(battles).collect()} == {
+        (dt.date(2024, 1, 3), 1, "duel", 2), (dt.date(2024, 1, 3), None, "duel", 1)}
