@@ -20,13 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import as_date, count_if, folded_lower, is_true, utc_date
-from fleetlake.plans.common import first_registration
+from fleetlake.plans.cohorts import purchase_events
 from fleetlake.sources.logs import GameLogs
 
-CHURN_FEATURES = ["sessions_7", "sessions_28", "active_days_28", "days_since_last", "tenure_days",
-                  "battles_7", "battles_28", "purchases_28", "revenue_to_date", "failed_logins_28"]
-CONVERSION_FEATURES = ["sessions_d0", "battles_d0", "logins_d0", "failed_logins_d0", "maps_d0",
-                       "level_d0", "spender_flag_d0", "is_ios", "is_android"]
+#: All look back at most seven days, so that the training and the scoring date see equally much history.
+CHURN_FEATURES = ["sessions_7", "sessions_2", "active_days_7", "days_since_last", "battles_7", "battles_2",
+                  "purchases_7", "revenue_7", "failed_logins_7"]
+CONVERSION_FEATURES = ["sessions", "battles", "logins", "failed_logins", "maps", "level", "spender_flag",
+                       "is_ios", "is_android"]
+#: Hours after registration whose activity tells whether a user will buy. Few, because buyers' activity
+#: only counts up to their purchase, and a long window would make them look idle.
+FIRST_HOURS = 1
 SEGMENT_FEATURES = ["active_days", "sessions", "battles", "battles_per_session", "purchases",
                     "revenue", "ships_bought", "ships_sold", "distinct_ships"]
 
@@ -40,29 +44,25 @@ def _between(lo: dt.date, hi: dt.date):
 
 
 def churn_features(logs: GameLogs, cutoff: dt.date) -> DataFrame:
-    """Per user active in the 7 days up to ``cutoff``: activity features from data up to ``cutoff``."""
-    w7, w28 = cutoff - dt.timedelta(days=6), cutoff - dt.timedelta(days=27)
-    s = _dated(logs.sessions.where(F.col("user_id").isNotNull())).where(F.col("d") <= F.lit(cutoff))
-    sess = s.groupBy("user_id").agg(
-        count_if(_between(w7, cutoff)).alias("sessions_7"),
-        count_if(_between(w28, cutoff)).alias("sessions_28"),
-        F.count_distinct(F.when(_between(w28, cutoff), F.col("d"))).alias("active_days_28"),
-        F.datediff(F.lit(cutoff), F.max("d")).alias("days_since_last"),
-        F.datediff(F.lit(cutoff), F.min("d")).alias("tenure_days"))
-    sess = sess.where(F.col("sessions_7") > 0)
-    b = (_dated(logs.battles.where(F.col("user_id").isNotNull()))
-         .where(_between(w28, cutoff)).groupBy("user_id").agg(
-             F.count_distinct(F.when(_between(w7, cutoff), F.col("event_uuid"))).alias("battles_7"),
-             F.count_distinct("event_uuid").alias("battles_28")))
-    p = (_dated(logs.purchases.where(F.col("user_id").isNotNull()))
-         .where(F.col("d") <= F.lit(cutoff)).groupBy("user_id").agg(
-             F.count_distinct(F.when(_between(w28, cutoff), F.col("event_uuid"))).alias("purchases_28"),
-             F.coalesce(F.sum("usd_cost"), F.lit(0)).cast("double").alias("revenue_to_date")))
-    lg = (_dated(logs.logins.where(F.col("user_id").isNotNull()))
-          .where(_between(w28, cutoff)).groupBy("user_id")
-          .agg(count_if(F.col("login_successful") == F.lit(False)).alias("failed_logins_28")))
-    out = sess
-    for part in (b, p, lg):
+    """Per user active in the 7 days up to ``cutoff``: what they did in these days."""
+    week, last_two = _between(cutoff - dt.timedelta(days=6), cutoff), _between(cutoff - dt.timedelta(days=1), cutoff)
+
+    def recent(df: DataFrame) -> DataFrame:
+        return _dated(df.where(F.col("user_id").isNotNull())).where(week)
+
+    out = recent(logs.sessions).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("sessions_7"),
+        count_if(last_two).alias("sessions_2"),
+        F.count_distinct("d").alias("active_days_7"),
+        F.datediff(F.lit(cutoff), F.max("d")).alias("days_since_last"))
+    battles = recent(logs.battles).groupBy("user_id").agg(
+        F.count_distinct("event_uuid").alias("battles_7"),
+        F.count_distinct(F.when(last_two, F.col("event_uuid"))).alias("battles_2"))
+    purchases = purchase_events(recent(logs.purchases)).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("purchases_7"), F.sum("usd_cost").alias("revenue_7"))
+    logins = recent(logs.logins).groupBy("user_id").agg(
+        count_if(F.col("login_successful") == F.lit(False)).alias("failed_logins_7"))
+    for part in (battles, purchases, logins):
         out = out.join(part, "user_id", "left")
     return out.select("user_id", *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c)
                                    for c in CHURN_FEATURES])
@@ -99,39 +99,45 @@ def fit_churn(logs: GameLogs, cutoff: dt.date, horizon: int = 7):
 def churn_scores(logs: GameLogs, as_of, horizon: int = 7, threshold: float = 0.5) -> DataFrame:
     """Per user active in the last 7 days: probability of no session in the next ``horizon`` days."""
     end = as_date(as_of)
-    model = fit_churn(logs, end - dt.timedelta(days=2 * horizon), horizon)
+    # The latest date whose outcome is known by now.
+    model = fit_churn(logs, end - dt.timedelta(days=horizon), horizon)
     scored = model.transform(churn_features(logs, end))
     p = _positive_probability()
     return scored.select("user_id", p.alias("churn_probability"), (p >= threshold).alias("predicted_churn"))
 
 
-def conversion_features(logs: GameLogs) -> DataFrame:
-    """Per registered user: activity on the registration date, and whether they bought within 7 days."""
-    regs = first_registration(logs.registrations)
+def conversion_features(logs: GameLogs, hours: int = FIRST_HOURS) -> DataFrame:
+    """Per registered user: their first ``hours``, and whether they bought within 7 days.
 
-    def on_day0(df: DataFrame) -> DataFrame:
-        return (_dated(df.where(F.col("user_id").isNotNull())).join(regs, "user_id")
-                .where(F.col("d") == F.col("reg_date")))
-
-    s = on_day0(logs.sessions).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("sessions_d0"), F.max("user_level").alias("level_d0"),
-        F.max(is_true("user_is_spender").cast("int")).alias("spender_flag_d0"),
+    Nothing from the first purchase on counts, so the outcome can't show in the features.
+    """
+    paid = logs.purchases.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.min("event_timestamp").alias("paid_at"))
+    users = logs.registrations.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.min("event_timestamp").alias("registered_at")).join(paid, "user_id", "left").select(
+        "user_id", utc_date("registered_at").alias("reg_date"), utc_date("paid_at").alias("paid_date"),
+        F.least(F.col("registered_at") + F.expr(f"INTERVAL {hours} HOURS"), "paid_at").alias("until"))
+
+    def early(df: DataFrame) -> DataFrame:
+        return df.join(users.select("user_id", "until"), "user_id").where(F.col("event_timestamp") < F.col("until"))
+
+    sessions = early(logs.sessions).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("sessions"), F.max("user_level").alias("level"),
+        F.max(is_true("user_is_spender").cast("int")).alias("spender_flag"),
         F.max((folded_lower("platform") == "ios").cast("int")).alias("is_ios"),
         F.max((folded_lower("platform") == "android").cast("int")).alias("is_android"))
-    b = on_day0(logs.battles).groupBy("user_id").agg(
-        F.count_distinct("event_uuid").alias("battles_d0"), F.count_distinct("map_name").alias("maps_d0"))
-    lg = on_day0(logs.logins).groupBy("user_id").agg(
-        F.count_distinct("event_uuid").alias("logins_d0"),
-        count_if(F.col("login_successful") == F.lit(False)).alias("failed_logins_d0"))
-    bought = (_dated(logs.purchases.where(F.col("user_id").isNotNull())).join(regs, "user_id")
-              .where(F.col("d").between(F.col("reg_date"), F.date_add("reg_date", 6)))
-              .select("user_id").distinct().withColumn("bought", F.lit(1.0)))
-    out = regs
-    for part in (s, b, lg, bought):
+    battles = early(logs.battles).groupBy("user_id").agg(
+        F.count_distinct("event_uuid").alias("battles"), F.count_distinct("map_name").alias("maps"))
+    logins = early(logs.logins).groupBy("user_id").agg(
+        F.count_distinct("event_uuid").alias("logins"),
+        count_if(F.col("login_successful") == F.lit(False)).alias("failed_logins"))
+    out = users
+    for part in (sessions, battles, logins):
         out = out.join(part, "user_id", "left")
+    bought = F.col("paid_date").between(F.col("reg_date"), F.date_add("reg_date", 6))
     return out.select("user_id", "reg_date",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in CONVERSION_FEATURES],
-                      F.coalesce("bought", F.lit(0.0)).alias("label"))
+                      F.coalesce(bought, F.lit(False)).cast("double").alias("label"))
 
 
 def conversion_scores(logs: GameLogs, as_of) -> DataFrame:
@@ -156,8 +162,8 @@ def segment_features(logs: GameLogs) -> DataFrame:
          .agg(F.count_distinct("d").alias("active_days"), F.count_distinct("session_id").alias("sessions")))
     b = (logs.battles.where(F.col("user_id").isNotNull()).groupBy("user_id")
          .agg(F.count_distinct("event_uuid").alias("battles")))
-    p = (logs.purchases.where(F.col("user_id").isNotNull()).groupBy("user_id")
-         .agg(F.count_distinct("event_uuid").alias("purchases"),
+    p = (purchase_events(logs.purchases.where(F.col("user_id").isNotNull())).groupBy("user_id")
+         .agg(F.count(F.lit(1)).alias("purchases"),
               F.coalesce(F.sum("usd_cost"), F.lit(0)).cast("double").alias("revenue")))
     t = (logs.ships.where(F.col("user_id").isNotNull()).groupBy("user_id")
          .agg(F.count_distinct(F.when(F.col("sc_amount") < 0, F.col("event_uuid"))).alias("ships_bought"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.plans import models
 from fleetlake.sources.logs import GameLogs
+from fleetlake.sources.schemas import LOG_SCHEMAS
 
 
 def _auc(scored):
@@ -24,13 +25,35 @@ def test_churn_model_ranks_later_cutoff_better_than_chance(spark, sf001):
     assert _auc(model.transform(held_out)) > 0.6
 
 
-def test_conversion_model_on_held_out_users(spark, sf001):
-    feats = models.conversion_features(GameLogs(spark, sf001)).where(F.col("reg_date") <= "2026-02-23")
+def test_churn_probability_is_near_the_later_rate(spark, sf01):
+    logs, day = GameLogs(spark, sf01), dt.date(2026, 2, 23)
+    scores = models.churn_prediction(spark, sf01, as_of=day).join(
+        models.churn_labels(logs.sessions, day), "user_id", "left")
+    expected, real = scores.agg(F.avg("churn_probability"), F.avg(F.col("returned").isNull().cast("double"))).first()
+    assert abs(expected - real) < 0.05
+
+
+def test_conversion_model_on_held_out_users(spark, sf01):
+    feats = models.conversion_features(GameLogs(spark, sf01)).where(F.col("reg_date") <= "2026-02-23")
     bucket = F.abs(F.hash("user_id")) % 5
     model = models._classifier(models.CONVERSION_FEATURES).fit(feats.where(bucket != 0))
-    held_out = model.transform(feats.where(bucket == 0))
-    assert held_out.where(F.col("label") > 0).count() > 0
-    assert _auc(held_out) > 0.5
+    assert _auc(model.transform(feats.where(bucket == 0))) > 0.7
+
+
+def test_conversion_features_end_at_the_first_purchase(spark):
+    # Made-up events of one user: a session and a battle before the purchase, and one of each after it.
+    at = lambda minute: dt.datetime(2026, 2, 1, 12, minute, tzinfo=dt.timezone.utc)
+
+    def log(name, minutes):
+        rows = [{"event_uuid": f"{name}{m}", "event_timestamp": at(m), "user_id": "7", "user_is_spender": m > 20} for m in minutes]
+        schema = LOG_SCHEMAS[name]
+        return spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
+
+    logs = GameLogs(spark, "")
+    logs._cache.update({name: log(name, minutes) for name, minutes in {
+        "registrations": [0], "session_starts": [1, 30], "battles": [2, 31], "logins": [1], "iap_purchases": [20]}.items()})
+    row = models.conversion_features(logs).first()
+    assert (row.sessions, row.battles, row.spender_flag, row.label) == (1, 1, 0, 1)
 
 
 def test_conversion_scores_cover_every_registered_user(spark, sf001):
