@@ -15,7 +15,7 @@ from fleetlake.functions.columns import as_date, count_if, join_key
 from fleetlake.operators.components import connected_components
 from fleetlake.operators.dedup import deduplicate_events as drop_repeats
 from fleetlake.operators.sessionize import activity_sessions
-from fleetlake.sources.logs import GameLogs, read_log
+from fleetlake.sources.logs import GameLogs, missing_columns, read_log
 from fleetlake.sources.schemas import LOG_NAMES, LOG_SCHEMAS
 from fleetlake.sources.tables import TableStore, default_root
 
@@ -65,28 +65,36 @@ def session_keys(sessions: DataFrame) -> DataFrame:
             .where(F.col("join_key").isNotNull()).distinct())
 
 
-def rule_counts(df: DataFrame, source: str, keys: DataFrame, as_of) -> DataFrame:
-    """Violations of each validation rule that applies to ``source``: ``source, rule, violation_count``."""
-    d = df.withColumn("_jk", join_key("session_id", "user_id")) if "session_id" in df.columns else df
+def rule_counts(df: DataFrame, source: str, as_of) -> DataFrame:
+    """Violations of each rule that a row of ``source`` can break by itself: ``source, rule, violation_count``."""
     rules = [("null_user_id", F.col("user_id").isNull())]
     if source != "registrations":
         rules.append(("null_session_id", F.col("session_id").isNull()))
     rules.append(("future_event", _after_as_of(as_of)))
     if "collect_inserted_timestamp" in df.columns:
         rules.append(("late_arrival", _late()))
-    if source in KEYED_LOGS:
-        d = d.join(keys.select(F.col("join_key").alias("_jk"), F.lit(True).alias("_known")), "_jk", "left")
-        rules.append(("orphan_session", F.col("_jk").isNotNull() & F.col("_known").isNull()))
     aggs = [count_if(cond).alias(name) for name, cond in rules]
     aggs += [F.count(F.lit(1)).alias("_rows"), F.count_distinct("event_uuid").alias("_events")]
     names = [n for n, _ in rules] + ["repeated_delivery"]
     stacked = ", ".join(f"'{n}', {n}" for n in names)
-    return (d.agg(*aggs).withColumn("repeated_delivery", F.col("_rows") - F.col("_events"))
+    return (df.agg(*aggs).withColumn("repeated_delivery", F.col("_rows") - F.col("_events"))
             .select(F.lit(source).alias("source"),
                     F.expr(f"stack({len(names)}, {stacked}) AS (rule, violation_count)"))
             .withColumn("violation_count", F.col("violation_count").cast("bigint")))
 
 
+def orphan_counts(df: DataFrame, source: str, keys: DataFrame) -> DataFrame:
+    """Rows of ``source`` whose session isn't among ``keys``, in the form of :func:`rule_counts`.
+
+    Rows are counted by session before the join, so a session with many events is a single row in it.
+    """
+    per_key = df.select(join_key("session_id", "user_id").alias("join_key")).where(
+        F.col("join_key").isNotNull()).groupBy("join_key").agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.join(keys, "join_key", "left_anti").agg(
+        F.lit(source).alias("source"), F.lit("orphan_session").alias("rule"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violation_count"))
+
+
 def quarantine_reason(df: DataFrame, source: str, keys: DataFrame, as_of) -> DataFrame:
     """The log with ``quarantine_reason``: the first rule that makes the row unusable, else NULL."""
     d = df.withColumn("_jk", join_key("session_id", "user_id"))
@@ -140,9 +148,13 @@ def delivery_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_raw_logs(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Count every rule's violations in every log. A log that lacks declared columns is an error."""
+    if missing := {n: gone for n in LOG_NAMES if (gone := missing_columns(spark, source_dir, n))}:
+        raise ValueError(f"declared columns are missing: {missing}")
     logs = GameLogs(spark, source_dir)
     keys = session_keys(logs.sessions)
-    parts = [rule_counts(logs.log(n), n, keys, as_of) for n in LOG_NAMES]
+    parts = [rule_counts(logs.log(n), n, as_of) for n in LOG_NAMES]
+    parts += [orphan_counts(logs.log(n), n, keys) for n in KEYED_LOGS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

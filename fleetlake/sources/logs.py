@@ -28,6 +28,12 @@ def read_log(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMAS[name]).parquet(log_path(source_dir, name))
 
 
+def missing_columns(spark: SparkSession, source_dir: str, name: str) -> list[str]:
+    """Declared columns that the files of a log lack; :func:`read_log` fills them with NULL."""
+    found = set(spark.read.parquet(log_path(source_dir, name)).columns)
+    return [c for c in LOG_SCHEMAS[name].names if c not in found]
+
+
 def with_join_key(df: DataFrame, separator: str = "") -> DataFrame:
     """Append ``join_key``: session id followed by user id (NULL if either is NULL)."""
     return df.withColumn("join_key", join_key("session_id", "user_id", separator))

@@ -3,6 +3,9 @@
 import datetime as dt
 import os
 
+import pytest
+
+from fleetlake.plans.quality import validate_raw_logs
 from fleetlake.sources.logs import read_log
 from fleetlake.sources.schemas import LOG_SCHEMAS
 
@@ -17,3 +20,11 @@ def test_read_log_casts_fills_and_drops(spark, scratch_dir):
     assert got.schema == LOG_SCHEMAS["registrations"]
     r = got.first()
     assert (r.event_id, r.user_level, r.user_id, r.user_name) == (7, 3, "42", None)
+
+
+def test_validation_refuses_logs_without_declared_columns(spark, scratch_dir):
+    for name, schema in LOG_SCHEMAS.items():
+        table = spark.createDataFrame([], schema)
+        table.drop("event_uuid" if name == "battles" else "").write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    with pytest.raises(ValueError, match="battles.*event_uuid"):
+        validate_raw_logs(spark, scratch_dir)
