@@ -85,26 +85,23 @@ DETAIL_VIEWS: dict[str, KpiView] = {
 
 SCHEDULED_VIEWS: dict[str, KpiView] = {**HEADLINE_VIEWS, **DETAIL_VIEWS}
 
+#: The layer of the table store that holds published KPIs.
+KPIS = "kpis"
 VIEW_COUNTS = StructType([StructField("view_name", StringType()), StructField("row_count", LongType())])
 
 
-def publish_views(logs: GameLogs, as_of) -> DataFrame:
-    """Register every scheduled KPI as a temporary view for ``as_of``; count each view's rows.
+def publish_views(logs: StarLogs, as_of) -> DataFrame:
+    """Store every scheduled KPI's rows for ``as_of`` and show them as a temporary view of its name.
 
-    The ``as_of`` date is a literal inside each view's plan, so reading a view
-    later gives the same rows whatever the wall clock says. Republishing
-    replaces the views.
+    The rows stay in the table store as ``kpis.<view name>``, where other sessions read them:
+    ``store.read("kpis", "arpu_weekly", "2026-03-02")``. Publishing again replaces the views.
+    Returns each view's row count.
     """
-    spark = logs.spark
-    counts = []
-    for name, make in SCHEDULED_VIEWS.items():
-        make(logs, as_of).createOrReplaceTempView(name)
-        counts.append(spark.table(name).agg(F.lit(name).alias("view_name"),
-                                            F.count(F.lit(1)).alias("row_count")))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    tables = [(make(logs, as_of), KPIS, name) for name, make in SCHEDULED_VIEWS.items()]
+    records = logs.store.write_all(tables, logs.run_id)
+    for (_, name), record in records.items():
+        logs.spark.read.parquet(record["path"]).createOrReplaceTempView(name)
+    return logs.spark.createDataFrame([(name, r["row_count"]) for (_, name), r in records.items()], VIEW_COUNTS)
 
 
 def kpi_calculations(spark: SparkSession, source_dir: str, as_of=None, root: str | None = None) -> DataFrame:

@@ -72,6 +72,16 @@ def test_backfill_matches_direct_queries_and_resumes(spark, sf001, root):
             assert rows[(dt.date.fromisoformat(day), r.metric)] == r.value, r.metric
 
 
+def test_published_kpis_outlive_the_session_and_equal_their_queries(spark, sf001, root):
+    counts = {r.view_name: r.row_count for r in views.kpi_calculations(spark, sf001, as_of="2026-02-25", root=root).collect()}
+    store, logs = TableStore(spark.newSession(), root), GameLogs(spark, sf001)
+    assert len(counts) == 31
+    for name, make in views.SCHEDULED_VIEWS.items():
+        stored = sorted(map(str, store.read("kpis", name, "2026-02-25").collect()))
+        assert stored == sorted(map(str, make(logs, "2026-02-25").collect())), name
+        assert counts[name] == len(stored), name
+
+
 def test_star_fact_rows_equal_left_joins(spark, odd, root):
     from collections import Counter
 
