@@ -141,6 +141,31 @@ def test_lines_with_one_edit_anywhere(spark):
     assert sorted(r.doc_id for r in found) == list(range(0, len(rows), 2))
 
 
+def test_longer_lines_may_differ_in_more_words(spark):
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    # Few different words, so that unlike lines share many; each line is edited at random places.
+    rng, texts = random.Random(8), []
+    for n in (20, 29, 45, 60, 144):
+        for edits in (n // 10 - 1, n // 10, n // 10 + 1) * 3:
+            words = [f"w{rng.randrange(60)}" for _ in range(n)]
+            texts.append(list(words))
+            for _ in range(edits):
+                at = rng.randrange(len(words))
+                words[at:at + rng.randint(0, 1)] = rng.choice([[], ["new"], [f"x{rng.randrange(9)}"]])
+            texts.append(words)
+    near = {i for i, b in enumerate(texts) if any(distance(a, b) <= min(len(a), len(b)) // 10 for a in texts[:i])}
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id for r in lines.without_repeated_lines(table).collect()} == {*range(len(texts))} - near
+    assert len(near) > 25
+
+
 def test_quality(spark, docs, nothing):
     rng = random.Random(4)
     good = [(i, prose(rng, 80), "en") for i in range(60)]
