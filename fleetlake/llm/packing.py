@@ -164,7 +164,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, per_group: int = PIECES_PER_GR
         return (table.drop_columns(["_group"]).append_column("sequence_id", pa.array(sequence, pa.int64()))
                 .append_column("offset", pa.array(offset, pa.int64())))
 
-    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))
+    # Rows are dealt by their place in the saved table, so equal or missing doc_ids don't meet in one group.
+    group = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
     return pieces.withColumn("_group", group).groupBy("_group").applyInArrow(
         placed, f"{kept}, sequence_id long, offset long")

@@ -70,6 +70,12 @@ def test_packing(docs, nothing):
     assert packing.packed_documents(nothing).count() == 0
 
 
+def test_pieces_without_doc_id_are_packed_in_several_groups(spark):
+    table = spark.range(1000).selectExpr("cast(null as long) as doc_id", "0 as piece", "5 as length")
+    sizes = [r["count"] for r in packing.pack(table, 64, per_group=100).groupBy(F.expr("sequence_id >> 32")).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 200
+
+
 def test_two_pieces_replace_the_smallest():
     # 6 + 3 leaves a gap of 1, which 2 + 2 in place of the 3 closes.
     assert sorted(map(len, packing.best_two_fit([6, 3, 2, 2], 10))) == [1, 3]
