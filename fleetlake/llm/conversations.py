@@ -19,7 +19,8 @@ def maximal(turns: DataFrame) -> DataFrame:
     A log that saves a conversation after every answer holds each of its states. Hashes of the first
     1, 2, ... turns roll on by exclusive or, and a conversation whose whole hash is that of another's
     beginning goes. Of equal conversations the smallest conv_id stays. Turns count in the order of
-    ``turn`` (null first, ties in an order set by their content); repeated rows count once. Only
+    ``turn`` (null first, ties in an order set by their content); repeated rows count once. Turns without
+    a conv_id are left out, as nothing tells which of them belong together. Only
     hashes are shuffled, and equal ones are merged first, so a beginning that many share costs no more.
     """
     order = "partition by conv_id order by turn, h1, h2"
