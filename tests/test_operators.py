@@ -192,12 +192,12 @@ def test_components_long_chain_settles_in_few_rounds(spark):
 
 def test_rerunning_a_merge_batch_changes_nothing(spark, odd, scratch_dir):
     from fleetlake.operators.merge import insert_new_events, read_merged
-    from fleetlake.plans.incremental import MERGE_COLUMNS, _batch_dates
-    from fleetlake.functions.columns import within
+    from fleetlake.plans.incremental import MERGE_COLUMNS
+    from fleetlake.functions.columns import utc_date, within
 
     ships = GameLogs(spark, odd).ships
     table = scratch_dir + "/merged"
-    days = _batch_dates(ships, "collect_inserted_timestamp")
+    days = sorted(r[0] for r in ships.select(utc_date("collect_inserted_timestamp")).distinct().collect())
     for i, day in enumerate(days):
         insert_new_events(spark, table, ships.where(within("collect_inserted_timestamp", day, 0)), i, MERGE_COLUMNS)
     before = sorted(map(tuple, read_merged(spark, table, MERGE_COLUMNS).collect()))
