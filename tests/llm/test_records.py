@@ -13,16 +13,16 @@ from fleetlake.llm import records
 SCHEMA = "doc_id long, text string, ids int, part string, start string"
 
 
-def _checksum(words):
-    """The unmasked CRC-32C of 32-bit words."""
-    mask = (int(records.masked_checksums(words, np.array([len(words)]))[0]) - records.MASK) % 2 ** 32
+def _checksum(content):
+    """The unmasked CRC-32C of some bytes."""
+    mask = (int(records.masked_checksums(np.frombuffer(content, "<u2"), np.array([len(content) // 2]))[0]) - records.MASK) % 2 ** 32
     return (mask << 15 | mask >> 17) % 2 ** 32
 
 
 def test_checksums_are_those_of_the_standard():
-    assert _checksum(np.zeros(8, "<u4")) == 0x8A9136AA
-    assert _checksum(np.full(8, 0xFFFFFFFF, "<u4")) == 0x62A8AB43
-    assert _checksum(np.arange(32, dtype=np.uint8).view("<u4")) == 0x46DD794E
+    assert _checksum(bytes(32)) == 0x8A9136AA
+    assert _checksum(b"\xff" * 32) == 0x62A8AB43
+    assert _checksum(bytes(range(32))) == 0x46DD794E
 
 
 def test_documents_come_back_in_order(spark):
@@ -50,11 +50,12 @@ def test_rows_that_share_or_lack_an_id_are_all_kept(spark):
     assert records.written_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_shuffled_reads_and_damage(spark, scratch_dir):
+@pytest.mark.parametrize("width", [2, 4])
+def test_shuffled_reads_and_damage(spark, scratch_dir, width):
     rows = [(i, np.arange(i + 1, dtype="<u4").tobytes()) for i in range(300)]
-    records.write_records(spark.createDataFrame(rows, "doc_id long, ids binary").repartition(2), scratch_dir)
+    records.write_records(spark.createDataFrame(rows, "doc_id long, ids binary").repartition(2), scratch_dir, width)
     index = records.read_index(spark, scratch_dir)
-    shuffled = records.read_records(index.orderBy(F.rand(1)), scratch_dir).collect()
+    shuffled = records.read_records(index.orderBy(F.rand(1)), scratch_dir, width).collect()
     assert [r.doc_id for r in shuffled] != list(range(300))
     assert sorted((r.doc_id, bytes(r.ids)) for r in shuffled) == rows
     name = index.first().file
@@ -62,4 +63,4 @@ def test_shuffled_reads_and_damage(spark, scratch_dir):
         file.seek(12)
         file.write(b"\xff")
     with pytest.raises(PythonException, match="damaged record"):
-        records.read_records(index, scratch_dir).collect()
+        records.read_records(index, scratch_dir, width).collect()
