@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.plans import (
-    analytics, backfill, cohorts, headline, incremental, layers, models, per_user, quality, views,
+    activity, analytics, backfill, cohorts, headline, incremental, layers, models, per_user, quality, views,
 )
 from fleetlake.streaming import jobs
 
@@ -90,6 +90,10 @@ QUERIES: dict[str, Query] = {
     "clan_activity_daily": analytics.clan_activity_daily,
     "ship_tier_mix_daily": analytics.ship_tier_mix_daily,
     "payer_conversion_by_platform": analytics.payer_conversion_by_platform,
+    "active_users_settling": activity.active_users_settling,
+    "session_length_daily": activity.session_length_daily,
+    "purchase_player_state": activity.purchase_player_state,
+    "revenue_subtotals": activity.revenue_subtotals,
     "churn_prediction": models.churn_prediction,
     "conversion_propensity": models.conversion_propensity,
     "player_segments": models.player_segments,
