@@ -83,6 +83,41 @@ def maintain_profiles(spark: SparkSession, sessions: DataFrame, store: TableStor
                         "latest.user_level", "latest.platform", "latest.user_is_spender", "session_count")
 
 
+#: 2 to this power are the counters of a day's sketch. Estimates are then off by 0.8 % (one standard error).
+SKETCH_SIZE = 14
+
+
+def maintain_daily_sketches(sessions: DataFrame, store: TableStore) -> DataFrame:
+    """One small summary of each date's players, from which any range of dates is counted.
+
+    Only dates whose sessions changed since the last run are summarised again.
+    """
+    day = utc_date("event_timestamp")
+    contents = _day_contents(sessions.select("user_id", "event_timestamp"), day)
+    if changed := _changed(contents, store.runs("sketches", "active_users")):
+        dates = [dt.date.fromisoformat(d) for d in changed]
+        sketches = sessions.where(day.isin(dates)).groupBy(day.alias("activity_date")).agg(
+            F.hll_sketch_agg("user_id", F.lit(SKETCH_SIZE)).alias("players"))
+        store.write_runs(sketches, "sketches", "active_users", "activity_date", changed, changed[0], contents)
+    sketches = store.read_runs(store.runs("sketches", "active_users"), "activity_date")
+    if sketches is None:
+        return store.spark.createDataFrame([], "activity_date date, players binary")
+    return sketches
+
+
+def players_of_ranges(sketches: DataFrame) -> DataFrame:
+    """The estimated number of different players of every range of dates, from the dates' sketches alone.
+
+    For each first date, the sketches of the following dates are merged one after the other.
+    """
+    span = sketches.agg(F.min("activity_date").alias("lo"), F.max("activity_date").alias("hi")).where("lo is not null")
+    starts = span.select(F.explode(F.sequence("lo", "hi")).alias("from_date"), "hi")
+    ranges = starts.select("from_date", F.explode(F.sequence("from_date", "hi")).alias("to_date"))
+    merged = F.expr("hll_sketch_estimate(hll_union_agg(players) over (partition by from_date order by to_date))")
+    return ranges.join(sketches.withColumnRenamed("activity_date", "to_date"), "to_date", "left").select(
+        "from_date", "to_date", F.coalesce(merged, F.lit(0)).cast("double").alias("estimated_users"))
+
+
 # Queries over a source directory.
 
 def incremental_event_merge(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -94,3 +129,8 @@ def incremental_event_merge(spark: SparkSession, source_dir: str, root: str | No
 def user_profile_upsert(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     store = TableStore(spark, root or default_root(spark, source_dir))
     return maintain_profiles(spark, GameLogs(spark, source_dir).sessions, store)
+
+
+def active_users_any_range(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    store = TableStore(spark, root or default_root(spark, source_dir))
+    return players_of_ranges(maintain_daily_sketches(GameLogs(spark, source_dir).sessions, store))

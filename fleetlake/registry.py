@@ -11,7 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.plans import (
-    activity, analytics, backfill, cohorts, headline, incremental, layers, models, per_user, quality, views,
+    activity, analytics, backfill, catalog, cohorts, headline, incremental, layers, models, per_user, players, quality,
+    views,
 )
 from fleetlake.streaming import jobs
 
@@ -94,6 +95,11 @@ QUERIES: dict[str, Query] = {
     "session_length_daily": activity.session_length_daily,
     "purchase_player_state": activity.purchase_player_state,
     "revenue_subtotals": activity.revenue_subtotals,
+    "warehouse_catalog": catalog.warehouse_catalog,
+    "pseudonymised_logs": catalog.pseudonymised_logs,
+    "active_users_any_range": incremental.active_users_any_range,
+    "bot_account_detection": players.bot_account_detection,
+    "ship_recommendations": players.ship_recommendations,
     "churn_prediction": models.churn_prediction,
     "conversion_propensity": models.conversion_propensity,
     "player_segments": models.player_segments,
