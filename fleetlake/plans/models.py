@@ -21,16 +21,17 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import as_date, count_if, folded_lower, is_true, utc_date
 from fleetlake.plans.cohorts import purchase_events
+from fleetlake.session import stored
 from fleetlake.sources.logs import GameLogs
 
 #: All look back at most seven days, so that the training and the scoring date see equally much history.
 CHURN_FEATURES = ["sessions_7", "sessions_2", "active_days_7", "days_since_last", "battles_7", "battles_2",
                   "purchases_7", "revenue_7", "failed_logins_7"]
 CONVERSION_FEATURES = ["sessions", "battles", "logins", "failed_logins", "maps", "level", "spender_flag",
-                       "is_ios", "is_android"]
-#: Hours after registration whose activity tells whether a user will buy. Few, because buyers' activity
-#: only counts up to their purchase, and a long window would make them look idle.
-FIRST_HOURS = 1
+                       "is_ios", "is_android", "hours", "battles_per_hour"]
+#: Hours after registration at which users who haven't bought yet are looked at. Buyers and others have
+#: then been watched equally long, so the length of their history can't hint at the outcome.
+MOMENTS = [0, 1, 3, 6, 12, 24]
 SEGMENT_FEATURES = ["active_days", "sessions", "battles", "battles_per_session", "purchases",
                     "revenue", "ships_bought", "ships_sold", "distinct_ships"]
 
@@ -106,54 +107,61 @@ def churn_scores(logs: GameLogs, as_of, horizon: int = 7, threshold: float = 0.5
     return scored.select("user_id", p.alias("churn_probability"), (p >= threshold).alias("predicted_churn"))
 
 
-def conversion_features(logs: GameLogs, hours: int = FIRST_HOURS) -> DataFrame:
-    """Per registered user: their first ``hours``, and whether they bought within 7 days.
+def conversion_features(logs: GameLogs, moments: list[int] = MOMENTS) -> DataFrame:
+    """Per registered user and moment: what they did up to then, and whether they bought later, within 7 days.
 
-    Nothing from the first purchase on counts, so the outcome can't show in the features.
+    ``moments`` are hours after registration. Users are left out of the moments after their first purchase;
+    the first moment has all of them. ``converted`` tells whether they bought within 7 days at all.
     """
     paid = logs.purchases.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.min("event_timestamp").alias("paid_at"))
     users = logs.registrations.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.min("event_timestamp").alias("registered_at")).join(paid, "user_id", "left").select(
-        "user_id", utc_date("registered_at").alias("reg_date"), utc_date("paid_at").alias("paid_date"),
-        F.least(F.col("registered_at") + F.expr(f"INTERVAL {hours} HOURS"), "paid_at").alias("until"))
+        "user_id", "registered_at", "paid_at", utc_date("registered_at").alias("reg_date"), utc_date("paid_at").alias("paid_date"),
+        F.explode(F.array(*map(F.lit, moments))).alias("hours"))
+    until = F.col("registered_at") + F.make_dt_interval(hours=F.col("hours"))
+    users = users.withColumn("until", until).where((F.col("hours") == moments[0]) | F.col("paid_at").isNull() | (F.col("paid_at") >= F.col("until")))
+    key = ["user_id", "hours"]
 
     def early(df: DataFrame) -> DataFrame:
-        return df.join(users.select("user_id", "until"), "user_id").where(F.col("event_timestamp") < F.col("until"))
+        seen = df.join(users.select(*key, "until"), "user_id").where(F.col("event_timestamp") < F.col("until"))
+        return seen.groupBy(*key)
 
-    sessions = early(logs.sessions).groupBy("user_id").agg(
+    sessions = early(logs.sessions).agg(
         F.count(F.lit(1)).alias("sessions"), F.max("user_level").alias("level"),
         F.max(is_true("user_is_spender").cast("int")).alias("spender_flag"),
         F.max((folded_lower("platform") == "ios").cast("int")).alias("is_ios"),
         F.max((folded_lower("platform") == "android").cast("int")).alias("is_android"))
-    battles = early(logs.battles).groupBy("user_id").agg(
+    battles = early(logs.battles).agg(
         F.count_distinct("event_uuid").alias("battles"), F.count_distinct("map_name").alias("maps"))
-    logins = early(logs.logins).groupBy("user_id").agg(
+    logins = early(logs.logins).agg(
         F.count_distinct("event_uuid").alias("logins"),
         count_if(F.col("login_successful") == F.lit(False)).alias("failed_logins"))
     out = users
     for part in (sessions, battles, logins):
-        out = out.join(part, "user_id", "left")
-    bought = F.col("paid_date").between(F.col("reg_date"), F.date_add("reg_date", 6))
+        out = out.join(part, key, "left")
+    out = out.withColumn("battles_per_hour", F.col("battles") / F.greatest("hours", F.lit(1)))
+    bought = F.coalesce(F.col("paid_date").between(F.col("reg_date"), F.date_add("reg_date", 6)), F.lit(False))
     return out.select("user_id", "reg_date",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in CONVERSION_FEATURES],
-                      F.coalesce(bought, F.lit(False)).cast("double").alias("label"))
+                      bought.alias("converted"), (bought & (F.col("paid_at") >= F.col("until"))).cast("double").alias("label"))
 
 
 def conversion_scores(logs: GameLogs, as_of) -> DataFrame:
     """Per registered user: probability of a first purchase within 7 days of registering.
 
-    The model is fitted on users whose 7-day window has closed by ``as_of``.
-    ``converted_within_7_days`` is the observed outcome where known, NULL otherwise.
+    The model is fitted on users whose 7-day window has closed by ``as_of``. A user's score is that of the last
+    moment of their first day before they bought. ``converted_within_7_days`` is the observed outcome where
+    known, NULL otherwise.
     """
     end = as_date(as_of)
-    feats = conversion_features(logs).where(F.col("reg_date") <= F.lit(end))
+    feats = stored(conversion_features(logs).where(F.col("reg_date") <= F.lit(end)))
     closed = F.col("reg_date") <= F.lit(end - dt.timedelta(days=7))
     model = _classifier(CONVERSION_FEATURES).fit(feats.where(closed))
-    scored = model.transform(feats)
-    return scored.select("user_id", F.col("reg_date").alias("registration_date"),
-                         _positive_probability().alias("conversion_probability"),
-                         F.when(closed, F.col("label") > 0).alias("converted_within_7_days"))
+    scored = model.transform(feats).withColumn("probability", _positive_probability())
+    return scored.groupBy("user_id", F.col("reg_date").alias("registration_date")).agg(
+        F.max_by("probability", "hours").alias("conversion_probability"),
+        F.max(F.when(closed, F.col("converted"))).alias("converted_within_7_days"))
 
 
 def segment_features(logs: GameLogs) -> DataFrame:

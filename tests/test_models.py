@@ -37,23 +37,26 @@ def test_conversion_model_on_held_out_users(spark, sf01):
     feats = models.conversion_features(GameLogs(spark, sf01)).where(F.col("reg_date") <= "2026-02-23")
     bucket = F.abs(F.hash("user_id")) % 5
     model = models._classifier(models.CONVERSION_FEATURES).fit(feats.where(bucket != 0))
-    assert _auc(model.transform(feats.where(bucket == 0))) > 0.7
+    scored = model.transform(feats.where(bucket == 0)).cache()
+    assert _auc(scored) > 0.7
+    # Also among users who were all watched for the whole first day.
+    assert _auc(scored.where("hours = 24")) > 0.7
 
 
 def test_conversion_features_end_at_the_first_purchase(spark):
-    # Made-up events of one user: a session and a battle before the purchase, and one of each after it.
-    at = lambda minute: dt.datetime(2026, 2, 1, 12, minute, tzinfo=dt.timezone.utc)
+    # Made-up events of one user, in minutes: sessions and battles before the purchase, and one of each after it.
+    at = lambda minute: dt.datetime(2026, 2, 1, 12, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute)
 
     def log(name, minutes):
-        rows = [{"event_uuid": f"{name}{m}", "event_timestamp": at(m), "user_id": "7", "user_is_spender": m > 20} for m in minutes]
+        rows = [{"event_uuid": f"{name}{m}", "event_timestamp": at(m), "user_id": "7", "user_is_spender": m > 200} for m in minutes]
         schema = LOG_SCHEMAS[name]
         return spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
 
     logs = GameLogs(spark, "")
     logs._cache.update({name: log(name, minutes) for name, minutes in {
-        "registrations": [0], "session_starts": [1, 30], "battles": [2, 31], "logins": [1], "iap_purchases": [20]}.items()})
-    row = models.conversion_features(logs).first()
-    assert (row.sessions, row.battles, row.spender_flag, row.label) == (1, 1, 0, 1)
+        "registrations": [0], "session_starts": [1, 90, 230], "battles": [2, 170, 231], "logins": [1], "iap_purchases": [200]}.items()})
+    rows = models.conversion_features(logs).orderBy("hours").collect()
+    assert [(r.hours, r.sessions, r.battles, r.spender_flag, r.label) for r in rows] == [(0, 0, 0, 0, 1), (1, 1, 1, 0, 1), (3, 2, 2, 0, 1)]
 
 
 def test_conversion_scores_cover_every_registered_user(spark, sf001):
