@@ -120,4 +120,5 @@ QUERIES: dict[str, Query] = {
     "streaming_battle_ingest": jobs.streaming_battle_ingest,
     "streaming_hourly_battles": jobs.streaming_hourly_battles,
     "streaming_daily_revenue": jobs.streaming_daily_revenue,
+    "streaming_purchases_after_battle": jobs.streaming_purchases_after_battle,
 }

@@ -52,3 +52,18 @@ def test_hourly_and_revenue_streams_resume(spark, sf001, scratch_dir):
                 reference_sql("streaming_hourly_battles"))
     assert_same(jobs.daily_revenue(spark, landing, root=root, max_files_per_trigger=1), sf001,
                 reference_sql("streaming_daily_revenue"))
+
+
+def test_purchases_after_battles_resume(spark, odd, scratch_dir):
+    from fleetlake.plans.reference_sql import reference_sql
+
+    landing, root = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "tables")
+    os.makedirs(landing)
+    for first, last in ((0, 2), (2, 4)):
+        _land(spark, odd, landing, "battles", 4, first, last)
+        _land(spark, odd, landing, "iap_purchases", 4, first, last)
+        found = jobs.purchases_after_battles(spark, landing, root=root, max_files_per_trigger=1)
+    assert_same(found, odd, reference_sql("streaming_purchases_after_battle"))
+    battles = read_log(spark, odd, "battles")
+    late = battles.where("collect_inserted_timestamp > event_timestamp + INTERVAL 48 HOURS").count()
+    assert jobs.too_late_battles(spark, landing, root) == late > 0
