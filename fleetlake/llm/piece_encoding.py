@@ -14,7 +14,7 @@ from fleetlake.llm import pieces
 from fleetlake.llm.pieces import SPACE, Vocabulary
 
 #: Characters of different words that are indexed together.
-INDEXED_AT_ONCE = 1_000_000
+INDEXED_AT_ONCE = 400_000
 
 
 def _keys(codes: np.ndarray, starts: np.ndarray, width: int) -> list[np.ndarray]:
@@ -29,11 +29,10 @@ class PieceIndex:
     def __init__(self, vocabulary: Vocabulary):
         names = list(vocabulary.ids)
         self.length = np.array([len(n) for n in names])
-        self.width = -(-int(self.length.max()) // 4) * 4
+        self.width = (int(self.length.max()) // 4 + 1) * 4  # room behind the longest piece
         self.alphabet = np.unique(np.frombuffer("".join(names).encode("utf-32-le"), "<u4"))
-        self.score = np.array([vocabulary.scores[n] for n in names])
-        self.id = np.array([vocabulary.ids[n] for n in names])
-        self.unknown = vocabulary.unknown
+        self.id = np.array([*vocabulary.ids.values(), -1])  # the last for characters without a piece
+        self.apart = vocabulary.apart
         low = np.zeros((len(names), self.width), np.uint16)
         for row, name in zip(low, names):
             row[:len(name)] = self.codes(name)
@@ -43,6 +42,11 @@ class PieceIndex:
         self.alone = np.zeros(len(self.alphabet) + 1, bool)  # characters that are pieces
         self.alone[low[self.length == 1, 0]] = True
 
+    def stay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging leaves these pieces side by side; -1 stands for what is never merged."""
+        pairs, which = np.unique(left * len(self.length) + right, return_inverse=True)
+        return (left < 0) | (right < 0) | np.fromiter(map(self.apart.__getitem__, pairs.tolist()), bool, len(pairs))[which]
+
     def codes(self, text: str) -> np.ndarray:
         """1, 2, ... for the characters that pieces have, 0 for others."""
         points = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
@@ -71,11 +75,12 @@ class PieceIndex:
 
 
 def encode_words(words: list[str], index: PieceIndex, byte_ids: dict[int, int]) -> list[bytes]:
-    """The ids (little-endian 32-bit) of each word's best segmentation: the highest sum of scores.
+    """The ids (little-endian 32-bit) of each word, as merging its characters gives them.
 
     The words are joined to one text, and the pieces found in it are edges between its positions.
-    They are sorted by where they end in their word and relaxed in that order, in all words at once.
-    Of equal segmentations, the one whose last differing piece is longer wins.
+    They are sorted by where they end in their word and relaxed in that order, in all words at once: an
+    edge leads on from a position if merging would leave its piece beside the one that led there. That
+    holds for one edge to each position.
     """
     text = "".join(SPACE + word.replace(" ", SPACE) + "\0" for word in words)
     codes = index.codes(text)
@@ -87,19 +92,16 @@ def encode_words(words: list[str], index: PieceIndex, byte_ids: dict[int, int])
     odd = np.flatnonzero(~index.alone[codes])
     odd = odd[~np.isin(odd, ends)]
     start, end = np.concatenate([start, odd]), np.concatenate([start + index.length[piece], odd + 1])
-    score = np.concatenate([index.score[piece], np.full(len(odd), index.unknown)])
-    token = np.concatenate([index.id[piece], np.full(len(odd), -1)])
+    piece = np.concatenate([piece, np.full(len(odd), -1)])
     order = np.lexsort((start, end, depth[end]))
-    start, end, score, token = start[order], end[order], score[order], token[order]
+    start, end, piece = start[order], end[order], piece[order]
 
-    best, back = np.zeros(len(codes) + 1), np.zeros(len(codes) + 1, np.int64)
+    last, back = np.full(len(codes) + 1, -1), np.zeros(len(codes) + 1, np.int64)
     level = np.flatnonzero(np.diff(depth[end], prepend=-1))
     for a, b in zip(level, [*level[1:], len(end)]):
-        sums, group = best[start[a:b]] + score[a:b], np.flatnonzero(np.diff(end[a:b], prepend=-1))
-        top = np.maximum.reduceat(sums, group)
-        place = np.where(sums == np.repeat(top, np.diff(group, append=b - a)), np.arange(a, b), b)
-        node = end[a:b][group]
-        best[node], back[node] = top, np.minimum.reduceat(place, group)
+        edge = a + np.flatnonzero(index.stay(last[start[a:b]], piece[a:b]))
+        last[end[edge]], back[end[edge]] = piece[edge], edge
+    token = index.id[piece]
 
     at, owner, path = ends.copy(), np.arange(len(words)), []
     while len(at):
@@ -154,7 +156,7 @@ def _lots(batch: pa.RecordBatch, sizes: list[int], most: int) -> Iterator[pa.Rec
 def encode(docs: DataFrame, model: bytes) -> DataFrame:
     """``docs`` with the column ``ids`` in place of ``text``; null and empty texts have no ids.
 
-    Pieces are chosen for the highest sum of the model's scores.
+    They are the ids that the model itself gives.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

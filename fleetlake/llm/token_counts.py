@@ -14,30 +14,30 @@ from fleetlake.llm.pieces import SPACE, Vocabulary
 
 
 def count_words(words: list[str], vocabulary: Vocabulary) -> dict[str, int]:
-    """The number of tokens in each word's best segmentation (the highest sum of scores).
+    """The number of tokens that the model cuts each word into.
 
     The words form a trie that is walked depth first, so only the path to the present word is held.
-    Every node gets the best score of the letters up to it, and how many tokens that takes, from the
+    Every node gets the last piece of the letters up to it, and how many tokens they take, from the
     nodes above it: once, however many words begin with them. The counts at words' ends are kept.
     """
-    scores, unknown = vocabulary.scores, vocabulary.unknown
-    longest = max(map(len, scores))
+    place, apart = {piece: i for i, piece in enumerate(vocabulary.ids)}, vocabulary.apart
+    longest, size = max(map(len, place)), len(place)
     counts: dict[str, int] = {}
-    path, best, tokens = "", [0.0], [0]
+    path, last, tokens = "", [-1], [0]
     for word in sorted(words):
         letters = SPACE + word.replace(" ", SPACE)
         shared = len(commonprefix((path, letters)))
-        del best[shared + 1:], tokens[shared + 1:]
+        del last[shared + 1:], tokens[shared + 1:]
         for end in range(shared + 1, len(letters) + 1):
-            top, n = None, 0
             for start in range(max(0, end - longest), end):
-                score = scores.get(letters[start:end])
-                if score is not None and (top is None or best[start] + score > top):
-                    top, n = best[start] + score, tokens[start] + 1
-            if letters[end - 1] not in scores and (top is None or best[end - 1] + unknown > top):
-                top, n = best[end - 1] + unknown, tokens[end - 1] + len(letters[end - 1].encode())
-            best.append(top)
-            tokens.append(n)
+                piece = place.get(letters[start:end])
+                if piece is not None and (last[start] < 0 or apart[last[start] * size + piece]):
+                    last.append(piece)
+                    tokens.append(tokens[start] + 1)
+                    break
+            else:
+                last.append(-1)
+                tokens.append(tokens[end - 1] + len(letters[end - 1].encode()))
         path, counts[word] = letters, tokens[-1]
     return counts
 

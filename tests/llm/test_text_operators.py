@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from fleetlake.llm import conversations, embeddings, graph, lines, packing, piece_encoding, pieces, quality, sharding, simhash, sketches, token_counts
@@ -103,24 +104,29 @@ def test_close_fingerprints_at_any_threshold(spark):
 
 def test_pieces_match_the_library(docs, nothing):
     import sentencepiece
-    from sentencepiece import sentencepiece_model_pb2
 
     model = pieces.read_model()
-    proto = sentencepiece_model_pb2.ModelProto.FromString(model)
-    proto.trainer_spec.model_type = 1  # the library then also seeks the highest sum of scores
-    library = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
     encoded = piece_encoding.encode(docs, model)
     decoded = {r.doc_id: r for r in piece_encoding.decode(encoded, model).collect()}
     counts = dict(map(tuple, token_counts.count_tokens(docs, model).collect()))
     for r in docs.collect():
-        ids, words = decoded[r.doc_id].ids, (r.text or "").split(" ")
         assert decoded[r.doc_id].text == (r.text or "").replace("▁", " ")
-        assert counts[r.doc_id] == len(ids)
-        if len(words) < 50 and "" not in words:
-            assert ids == library.encode(r.text or "")
+        assert decoded[r.doc_id].ids == library.encode(r.text or "")
+        assert counts[r.doc_id] == len(decoded[r.doc_id].ids)
     assert piece_encoding.encode(nothing, model).count() == token_counts.count_tokens(nothing, model).count() == 0
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text(alphabet="aeinorst hlT'.1\u2581é日\n", max_size=40))
+def test_merging_order_matches_the_library(text):
+    import sentencepiece
+
+    model = pieces.read_model()
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    assert np.frombuffer(piece_encoding.encode_texts([text], model)[0], "<i4").tolist() == library.encode(text)
+
+
 def test_repeated_lines(spark, nothing):
     rng = random.Random(3)
     long = [prose(rng, 14) for _ in range(6)]
