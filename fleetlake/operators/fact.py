@@ -20,6 +20,8 @@ from fleetlake.functions.columns import join_key, utc_date
 from fleetlake.sources.schemas import GOLD_RENAMES, SILVER_COLUMNS
 
 _COST = "decimal(18,2)"
+#: Battles of one session that are joined in one task.
+BUSY_SESSION = 200_000
 
 
 def spread_null_key(key: Column, salt: Column) -> Column:
@@ -109,23 +111,31 @@ def gold_projection(df: DataFrame, log: str) -> DataFrame:
 
 
 def build_fact(sessions: DataFrame, battles: DataFrame, purchases: DataFrame,
-               ships: DataFrame) -> DataFrame:
+               ships: DataFrame, busy: int = BUSY_SESSION) -> DataFrame:
     """The star schema's fact, materialised: 64 columns at session x event grain.
 
     Inputs are the star dimensions (renamed columns). Sessions are first
     left-joined to purchases and ship transactions (few per session). Battles,
     where one account's sessions hold a tenth of all rows, are joined last, as
-    an inner join plus an anti join for sessions without battles. Every join
-    uses the session key and shares its shuffle, so one session's battles meet
-    in one task. NULL keys are spread instead of landing in one task. Events whose key
-    matches no session are not in the fact.
+    an inner join plus an anti join for sessions without battles. A session with more than ``busy``
+    battles meets them in several tasks: its battles are dealt out by number, and its own rows
+    are repeated for each part. NULL keys are spread instead of landing in one task.
+    Events whose key matches no session are not in the fact.
     """
     salt = spread_null_key(F.col("session_android_join_key"), F.col("session_event_uuid"))
     base = sessions.withColumn("_k", salt)
     for df, key in ((purchases, "in_app_join_key"), (ships, "ship_trans_join_key")):
         base = base.join(df, base["_k"] == df[key], "left")
-    matched = base.join(battles, base["_k"] == battles["multiplayer_join_key"], "inner")
-    unmatched = base.join(battles, base["_k"] == battles["multiplayer_join_key"], "left_anti")
+    keys = battles.groupBy(F.col("multiplayer_join_key").alias("_k")).agg(F.count(F.lit(1)).alias("_n")).where("_k is not null")
+    # There can't be more of these than battles / busy, so every task gets them all.
+    hot = F.broadcast(keys.where(F.col("_n") > busy).select("_k", F.ceil(F.col("_n") / busy).cast("int").alias("_parts")))
+    part = F.coalesce(F.pmod(F.xxhash64("multiplayer_event_uuid"), F.col("_parts")), F.lit(0)).cast("int")
+    dealt = (battles.withColumn("_b", F.col("multiplayer_join_key"))
+             .join(hot.withColumnRenamed("_k", "_b"), "_b", "left").withColumn("_part", part).drop("_parts"))
+    parts = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
+    repeated = base.join(hot, "_k", "left").withColumn("_part", parts).drop("_parts").withColumnRenamed("_k", "_b")
+    matched = repeated.join(dealt, ["_b", "_part"])
+    unmatched = base.join(keys, "_k", "left_anti")
     unmatched = unmatched.select("*", *[F.lit(None).cast(f.dataType).alias(f.name)
                                         for f in battles.schema.fields])
     order = sessions.columns + battles.columns + purchases.columns + ships.columns

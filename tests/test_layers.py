@@ -122,3 +122,30 @@ def test_backfill_matches_direct_queries_on_odd_rows(spark, odd, root):
     for day in ("2026-02-28", "2026-03-02"):
         for r in views.headline_metrics(GameLogs(spark, odd), day).collect():
             assert rows[(dt.date.fromisoformat(day), r.metric)] == r.value, (day, r.metric)
+
+
+def test_a_busy_session_meets_its_battles_in_several_tasks(spark, odd):
+    from fleetlake.operators.fact import build_fact, gold_projection
+    from fleetlake.plans.common import keyed
+
+    logs = GameLogs(spark, odd)
+    busy = logs.sessions.where("session_id is not null and user_id is not null").orderBy("event_uuid").first()
+    half = F.pmod(F.xxhash64("event_uuid"), F.lit(2)) == 0
+    battles = logs.battles.withColumn("session_id", F.when(half, busy.session_id).otherwise(F.col("session_id"))).withColumn(
+        "user_id", F.when(half, busy.user_id).otherwise(F.col("user_id")))
+    tables = [gold_projection(keyed(log), name) for name, log in (
+        ("session_starts", logs.sessions), ("battles", battles), ("iap_purchases", logs.purchases), ("ship_transactions", logs.ships))]
+    whole, dealt = build_fact(*tables), build_fact(*tables, busy=200)
+    mark = lambda fact: fact.agg(F.count(F.lit(1)), F.sum(F.pmod(F.xxhash64(*fact.columns), F.lit(1_000_003)))).first()
+    assert mark(whole) == mark(dealt)
+    # Tables of this size would be sent to every task, and small partitions be put together again.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        of_busy = F.col("session_android_join_key") == busy.session_id + busy.user_id
+        tasks = [fact.where(of_busy).select(F.spark_partition_id()).distinct().count() for fact in (whole, dealt)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert tasks[0] == 1 < 4 <= tasks[1]
