@@ -147,9 +147,9 @@ def pack(pieces: DataFrame, capacity: int = 2048, per_group: int = PIECES_PER_GR
     Pieces are dealt at random into groups of about ``per_group``, and each group is packed by
     itself. That bounds a task's memory whatever the table's size, and costs at most one partly
     filled sequence a group. All columns of ``pieces`` stay; repeated rows are packed as often as
-    they occur. Lengths must lie between 1 and ``capacity``. An empty table gives an empty result.
+    they occur; columns called sequence_id or offset are replaced. Lengths must lie between 1 and ``capacity``. An empty table gives an empty result.
     """
-    pieces = saved(pieces)
+    pieces = saved(pieces.drop("sequence_id", "offset"))
     groups = max(1, -(-pieces.count() // per_group))
 
     def placed(table: pa.Table) -> pa.Table:

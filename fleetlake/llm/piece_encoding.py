@@ -156,8 +156,10 @@ def _lots(batch: pa.RecordBatch, sizes: list[int], most: int) -> Iterator[pa.Rec
 def encode(docs: DataFrame, model: bytes) -> DataFrame:
     """``docs`` with the column ``ids`` in place of ``text``; null and empty texts have no ids.
 
-    They are the ids that the model itself gives.
+    They are the ids that the model itself gives. A column that is called ids already is replaced.
     """
+    docs = docs.drop("ids")
+
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = [len(text.as_py() or "") for text in batch["text"]]

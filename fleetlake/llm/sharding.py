@@ -125,7 +125,7 @@ def place(docs: DataFrame, by: str, shards: int) -> tuple[DataFrame, list[int]]:
         F.broadcast(homes.dropDuplicates(["_doc", "_from"])), docs["doc_id"].eqNullSafe(F.col("_doc"))
         & docs[by].cast("string").eqNullSafe(F.col("_from")), "left")
     block = F.element_at(F.filter("_cuts", lambda c: line <= c["upto"]), 1)["shard"]
-    return placed.select(*(docs[c] for c in docs.columns), F.coalesce("_home", block, F.lit(0)).alias("shard")), sorted(moved)
+    return placed.select(*(docs[c] for c in docs.columns if c != "shard"), F.coalesce("_home", block, F.lit(0)).alias("shard")), sorted(moved)
 
 
 def rewrite(placed: DataFrame, changed: list[int], folder: str) -> DataFrame:

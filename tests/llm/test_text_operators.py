@@ -241,3 +241,15 @@ def test_close_vectors(spark):
     assert [found[i].component_id for i in range(len(vectors))] == groups(len(vectors), near)
     assert [found[i].n_links for i in range(len(vectors))] == [sum(i in pair for pair in near) for i in range(len(vectors))]
     assert embeddings.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_input_columns_may_have_any_name(spark, docs):
+    names = ["shard", "ids", "offset", "_kept", "_lines", "_limit", "_lang", "_perplexity"]
+    more = docs.select("*", *[F.lit(name).alias(name) for name in names])
+    labels = spark.createDataFrame([(i, 1) for i in range(20)], "doc_id long, quality int")
+    for found in (lines.without_repeated_lines(more), quality.good_documents(more, labels)):
+        assert found.columns == more.columns and tuple(found.select(*names).first()) == tuple(names)
+    encoded = piece_encoding.encode(more, pieces.read_model())
+    assert encoded.columns.count("ids") == 1 and isinstance(encoded.where("doc_id = 1").first().ids, list)
+    packed = packing.pack(spark.createDataFrame([(1, 0, 5, "x")], "doc_id long, piece int, length long, offset string"))
+    assert tuple(packed.select("offset", "length").first()) == (0, 5)
