@@ -14,39 +14,26 @@ of an executor.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _ensure_checkpoint_dir(spark) -> None:
-    """Use the cluster's checkpoint directory; set one under the warehouse only if none is set."""
-    try:
-        sc = spark.sparkContext
-    except Exception:
-        # A Spark Connect session checkpoints where its server is configured to.
-        return
-    if sc.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-        else:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir")
-            sc.setCheckpointDir(warehouse.rstrip("/") + "/_checkpoints")
+from fleetlake.session import shared_folder
 
 
 def connected_components(edges: DataFrame, node: str, group: str,
-                         max_rounds: int = 100) -> DataFrame:
+                         max_rounds: int | None = None) -> DataFrame:
     """Per node: ``component_id`` (smallest node id of its component) and ``component_size``.
 
     ``edges`` holds (node, group) memberships; nodes sharing a group are linked.
-    Ids compare as strings. Raises if the labels do not settle in ``max_rounds``.
+    Ids compare as strings. Rounds go on until no label changes; with ``max_rounds``, needing more is an error.
     """
-    spark = edges.sparkSession
-    _ensure_checkpoint_dir(spark)
+    shared_folder(edges.sparkSession)
     e = edges.select(F.col(node).alias("n"), F.col(group).alias("g")) \
         .where(F.col("n").isNotNull() & F.col("g").isNotNull()).distinct().checkpoint()
     labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for i in range(max_rounds):
+    for i in count() if max_rounds is None else range(max_rounds):
         group_label = e.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
         proposed = (e.join(group_label, "g").groupBy("n").agg(F.min("gl").alias("pl")))
         hop = (labels.join(proposed, "n", "left")
