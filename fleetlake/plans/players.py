@@ -44,12 +44,12 @@ def suspicion(traits: DataFrame) -> DataFrame:
     ``EXCESS ** r`` times its battles. The score compares that with the limit; at 0.5 they are equal. At
     most one account in twenty can exceed the limit, as the ``USUAL`` share of accounts sets it.
     """
-    cuts = [F.percentile_approx(c, [i / 100 for i in range(1, 100)], 10_000).alias(f"{c}_cuts") for c in TRAITS]
-    usual = traits.agg(*cuts, F.percentile_approx("battle_count", USUAL, 10_000).alias("usual"))  # one row
-    passed = lambda c: F.size(F.filter(f"{c}_cuts", lambda cut: cut < F.col(c)))
-    rank = sum(map(passed, TRAITS)) / (99 * len(TRAITS))
-    excess = F.col("battle_count") * F.pow(F.lit(EXCESS), rank) / (EXCESS * F.col("usual"))
-    return traits.join(F.broadcast(usual)).withColumn("excess", excess).select(
+    percentiles = [F.percentile_approx(c, [i / 100 for i in range(1, 100)], 10_000) for c in TRAITS]
+    usual, *cuts = traits.agg(F.percentile_approx("battle_count", USUAL, 10_000), *percentiles).first()
+    passed = lambda trait, cuts: F.size(F.filter(F.array(*map(F.lit, cuts or [])), lambda cut: cut < F.col(trait)))
+    rank = sum(map(passed, TRAITS, cuts)) / (99 * len(TRAITS))
+    excess = F.col("battle_count") * F.pow(F.lit(EXCESS), rank) / (EXCESS * F.lit(usual or 1))
+    return traits.withColumn("excess", excess).select(
         "user_id", "battle_count", (F.col("excess") / (1 + F.col("excess"))).alias("suspicion_score"),
         (F.col("excess") > 1).alias("is_suspected"))
 

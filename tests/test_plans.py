@@ -14,6 +14,7 @@ EAGER = {
     "incremental_event_merge", "user_profile_upsert", "streaming_battle_ingest",
     "streaming_hourly_battles", "streaming_daily_revenue", "co_play_components",
     "churn_prediction", "conversion_propensity", "player_segments",
+    "ship_recommendations", "warehouse_catalog",
 }
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")

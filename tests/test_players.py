@@ -32,6 +32,7 @@ def test_an_account_with_far_more_battles_is_suspected_however_calmly_it_plays(s
     battles = spark.createDataFrame(rows, "user_id string, event_uuid string, session_id string, event_timestamp timestamp")
     best = players.suspicion(players.play_traits(battles, battles)).orderBy(F.desc("suspicion_score")).collect()
     assert [r.user_id for r in best if r.is_suspected] == ["calm"] == [best[0].user_id]
+    assert players.suspicion(players.play_traits(battles.limit(0), battles)).count() == 0
 
 
 def test_hidden_ships_are_found_more_often_than_by_chance(spark, sf001):
