@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+from types import SimpleNamespace
 
 import pytest
 
 from fleetlake.plans.quality import validate_raw_logs
 from fleetlake.sources.logs import read_log
 from fleetlake.sources.schemas import LOG_SCHEMAS
+from fleetlake.sources.tables import default_root
 
 
 def test_read_log_casts_fills_and_drops(spark, scratch_dir):
@@ -28,3 +30,10 @@ def test_validation_refuses_logs_without_declared_columns(spark, scratch_dir):
         table.drop("event_uuid" if name == "battles" else "").write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
     with pytest.raises(ValueError, match="battles.*event_uuid"):
         validate_raw_logs(spark, scratch_dir)
+
+
+def test_tables_live_in_the_default_warehouse_of_a_cluster_too():
+    warehouse = f"file:{os.getcwd()}/spark-warehouse"
+    session = SimpleNamespace(conf={"spark.master": "spark://host:7077", "spark.sql.warehouse.dir": warehouse})
+    with pytest.warns(UserWarning, match="share the warehouse"):
+        assert default_root(session, "/data").startswith(f"{warehouse}/fleetlake/")
