@@ -127,6 +127,15 @@ def test_merging_order_matches_the_library(text):
     assert np.frombuffer(piece_encoding.encode_texts([text], model)[0], "<i4").tolist() == library.encode(text)
 
 
+def test_a_common_phrase_gives_lines_no_mark_in_common(spark):
+    # Made-up lines of 39 words: six long ones that all lines share, and 33 of their own.
+    phrase = " ".join(f"{'common' * 3}{i}" for i in range(6))
+    rows = [(i, phrase + "".join(f" w{i}x{j}" for j in range(33))) for i in range(200)]
+    found = lines.first_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    most = found.select(F.explode("marks").alias("mark")).groupBy("mark").count().agg(F.max("count")).first()[0]
+    assert most < 20
+
+
 def test_repeated_lines(spark, nothing):
     rng = random.Random(3)
     long = [prose(rng, 14) for _ in range(6)]
