@@ -136,6 +136,17 @@ def test_a_common_phrase_gives_lines_no_mark_in_common(spark):
     assert most < 20
 
 
+def test_sketches_tell_unlike_lines_apart(spark):
+    rng = random.Random(6)
+    words = prose(rng, 40).split()
+    close = words[:9] + ["new"] + words[10:20] + words[21:] + ["more"]  # a word replaced, left out and added
+    unlike = words[:10] + prose(rng, 30).split()
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate((words, close, unlike))], "doc_id long, text string")
+    first, near, other = (r.sketch for r in lines.first_lines(table).orderBy("doc_id").collect())
+    bits = lambda a, b: ((a ^ b) % 2**64).bit_count()
+    assert bits(first, near) <= 2 * 3 < 2 * 4 < bits(first, other)
+
+
 def test_repeated_lines(spark, nothing):
     rng = random.Random(3)
     long = [prose(rng, 14) for _ in range(6)]
