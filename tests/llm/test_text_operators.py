@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -198,6 +199,19 @@ def test_longer_lines_may_differ_in_more_words(spark):
     assert len(near) > 25
 
 
+def sums_of_chances(trusted):
+    """For each two characters in a row, and for two that never are, the sum of all characters' chances after them."""
+    texts = [r.text for r in trusted.collect()]
+    lots = quality.count_by_lot(trusted.selectExpr("doc_id", "lang", "0L version", "text"))
+    known, unknown = sorted({*"".join(texts), chr(quality.REPEAT)}), "\u4e00"
+    code = lambda gram: sum(ord(c) << quality.BITS * (2 - i) for i, c in enumerate(gram))
+    contexts = sorted({t[i:i + 2] for t in texts for i in range(len(t) - 1)} | {"\n\n", "ZZ"})
+    asked = trusted.sparkSession.createDataFrame([(code(c + s),) for c in contexts for s in [*known, unknown]], "code long")
+    found = dict(map(tuple, quality.chances(asked, quality.trigram_counts(lots, trusted.select("doc_id"))).collect()))
+    others = quality.CODES - len(known)
+    return [sum(found[code(c + s)] for s in known) + others * found[code(c + unknown)] for c in contexts]
+
+
 def test_quality(spark, docs, nothing):
     rng = random.Random(4)
     good = [(i, prose(rng, 80), "en") for i in range(60)]
@@ -207,12 +221,47 @@ def test_quality(spark, docs, nothing):
     kept = {r.doc_id for r in quality.classify(table, labels).where("kept").collect()}
     assert kept == {*range(60), 111, 112}
     assert {r.doc_id for r in quality.good_documents(table, labels).collect()} == kept
-    chances = np.exp(quality.train(table.where("doc_id < 40")).astype(float)).reshape(-1, quality.CODES)
-    assert np.allclose(chances.sum(axis=1), 1, atol=1e-3)
+    assert np.allclose(sums_of_chances(table.where("doc_id < 40")), 1, atol=1e-3)
     assert quality.classify(docs, labels.limit(0)).where("kept").count() == docs.count()
     assert quality.classify(nothing, labels).count() == 0
 
 
+def kneser_ney(texts):
+    """The chance of a character after two others, from plain dictionaries."""
+    orders = [Counter(), Counter(), Counter(t[i:i + 3] for t in ("\n\n" + t for t in texts) for i in range(len(t) - 2))]
+    for k in (1, 0):
+        orders[k] = Counter(gram[1:] for gram in orders[k + 1])
+    least = []
+    for counts in orders:
+        n = Counter(counts.values())
+        y = n[1] / (n[1] + 2 * n[2])
+        least.append([min(max(k - (k + 1) * y * (n[k + 1] / n[k] if n[k] else 0), 0.1), k) for k in (1, 2, 3)])
+
+    def chance(gram):
+        if not gram:
+            return 1 / 0x110000
+        counts, less = orders[len(gram) - 1], least[len(gram) - 1]
+        seen = [n for other, n in counts.items() if other[:-1] == gram[:-1]]
+        if not seen:
+            return chance(gram[1:])
+        taken = lambda n: less[min(n, 3) - 1] if n else 0
+        return (counts[gram] - taken(counts[gram]) + sum(map(taken, seen)) * chance(gram[1:])) / sum(seen)
+
+    return chance
+
+
+def test_perplexity_matches_plain_counting(spark):
+    # Made-up texts. Characters 256 code points apart tell texts apart as any others do.
+    texts = ["the cat sat on the mat", "the rat ate the oats", "\u4e00\u4e8c\u4e09 \u4e00\u4e8c", "that hat", "\u4f00\u4f8c\u4f09 \u4f00\u4f8c", "zq\U0001F600", ""]
+    chance = kneser_ney(texts[:3])
+    expected = {i: np.exp(-sum(np.log(chance(t[j:j + 3])) for t in ["\n\n" + text] for j in range(len(text))) / (len(text) + quality.CERTAIN))
+                for i, text in enumerate(texts) if text}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("doc_id", "'' lang", "0L version", "text")
+    found = {r.doc_id: r.perplexity for r in quality.perplexities(docs, docs.where("doc_id < 3").select("doc_id")).collect()}
+    assert found.pop(6) is None and found == pytest.approx(expected)
+    assert found[4] > 2 * found[2]
+
+
 def test_sketches(spark):
     rng = random.Random(5)
     a, b = prose(rng, 2000).split(), prose(rng, 1000).split()
@@ -264,7 +313,7 @@ def test_close_vectors(spark):
 
 
 def test_input_columns_may_have_any_name(spark, docs):
-    names = ["shard", "ids", "offset", "_kept", "_lines", "_limit", "_lang", "_perplexity"]
+    names = ["shard", "ids", "offset", "_kept", "_lines", "_limit", "_lang", "_perplexity", "_id", "_version"]
     more = docs.select("*", *[F.lit(name).alias(name) for name in names])
     labels = spark.createDataFrame([(i, 1) for i in range(20)], "doc_id long, quality int")
     for found in (lines.without_repeated_lines(more), quality.good_documents(more, labels)):
