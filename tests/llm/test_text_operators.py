@@ -262,6 +262,18 @@ def test_perplexity_matches_plain_counting(spark):
     assert found[4] > 2 * found[2]
 
 
+def test_good_documents_tell_all_characters_apart(spark):
+    # Made-up texts of ten characters. The bad ones have others, 3200 code points further on.
+    rng = random.Random(10)
+    good = [prose(rng, 60).translate({ord(c): 0x4E00 + i for i, c in enumerate("aeioustnrl")}) for _ in range(30)]
+    bad = [text.translate({0x4E00 + i: 0x4E00 + 3200 + i for i in range(10)}) for text in good[:3]]
+    # Rows may share a doc_id or have none.
+    rows = [*enumerate(good), (None, good[0]), (0, bad[0]), (None, bad[1]), (90, bad[2])]
+    docs = spark.createDataFrame([(i, t, "zh") for i, t in rows], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(1, 30)], "doc_id long, quality int")
+    assert sorted(r.text for r in quality.good_documents(docs, labels).collect()) == sorted([*good, good[0]])
+
+
 def test_sketches(spark):
     rng = random.Random(5)
     a, b = prose(rng, 2000).split(), prose(rng, 1000).split()
