@@ -149,3 +149,26 @@ def test_a_busy_session_meets_its_battles_in_several_tasks(spark, odd):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert tasks[0] == 1 < 4 <= tasks[1]
+
+
+def test_the_fact_shuffles_each_table_once(spark, odd, capsys):
+    from fleetlake.operators.fact import build_fact, gold_projection
+    from fleetlake.plans.common import keyed
+
+    logs = GameLogs(spark, odd)
+    # Events with one id all land in one part of a busy session; its empty parts add no rows.
+    battles = logs.battles.withColumn("event_uuid", F.lit("same"))
+    tables = [gold_projection(keyed(log), name) for name, log in (
+        ("session_starts", logs.sessions), ("battles", battles), ("iap_purchases", logs.purchases), ("ship_transactions", logs.ships))]
+    mark = lambda fact: fact.agg(F.count(F.lit(1)), F.sum(F.pmod(F.xxhash64(*fact.columns), F.lit(1_000_003)))).first()
+    assert mark(build_fact(*tables)) == mark(build_fact(*tables, busy=1))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        build_fact(*tables).explain()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    by_rows = [line for line in capsys.readouterr().out.splitlines() if " Exchange hashpartitioning(_k#" in line]
+    assert len(by_rows) == 4
