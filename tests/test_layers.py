@@ -172,3 +172,14 @@ def test_the_fact_shuffles_each_table_once(spark, odd, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     by_rows = [line for line in capsys.readouterr().out.splitlines() if " Exchange hashpartitioning(_k#" in line]
     assert len(by_rows) == 4
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, root):
+    import pyarrow.dataset as ds
+
+    store, rows = TableStore(spark, root), spark.range(3).selectExpr("id", "cast(id as string) as day")
+    paths = [store.write(rows, "a", "one", "r")["path"], store.write_all([(rows, "a", "two")], "r")["a", "two"]["path"],
+             store.write_runs(rows, "a", "three", "day", ["0", "1", "2"], "b")["0"]["path"]]
+    for path in paths:
+        found = {f.metadata.row_group(0).column(0).compression for f in ds.dataset(path).get_fragments() if f.metadata.num_row_groups}
+        assert found == {"ZSTD"}, path
